@@ -16,23 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-class ServiceUnavailable(RuntimeError):
-    """No completion service is configured."""
-
-
-def no_service(prompt: str) -> str:
-    """The default service: every call fails, as when no model is reachable."""
-    raise ServiceUnavailable("no completion service is configured")
-
-
 def complete(df: DataFrame, prompt_col: str, service: Callable[[str], str] | None = None,
              skip_col: str | None = None) -> DataFrame:
     """Add ``response`` and ``error`` to each row of ``df``.
 
     Rows with a null prompt, or with a true ``skip_col``, are not sent; both
-    columns are then null.
+    columns are then null. The batch function refers to nothing but its
+    closure and pandas, so executors need only the service's own imports.
     """
-    call = service or no_service
+    call = service
+    if call is None:
+        def call(prompt: str) -> str:
+            """Without a service every call fails, as when no model is reachable."""
+            raise RuntimeError("no completion service is configured")
     schema = StructType(df.schema.fields + [StructField("response", StringType()),
                                             StructField("error", StringType())])
 

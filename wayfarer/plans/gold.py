@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wayfarer.operators.dedup import key_counts_with_choice, one_per_key
 from wayfarer.operators.merge import conform, merge_audit, unmatched_rows, upsert
-from wayfarer.plans.flights import FLIGHTS_FROM_HOME_SQL
+from wayfarer.plans.flights import FLIGHTS_ALL_ORIGINS_SQL, FLIGHTS_FROM_HOME_SQL
 from wayfarer.plans.places import CITY_ATTRACTIONS_SQL, CITY_WEATHER_SQL
 from wayfarer.schemas import (
     ATTRACTION_COLUMNS,
@@ -203,3 +203,20 @@ select n.city, n.airport, n.source_rows, c.geo_id as chosen_geo_id
 from n join ({_chosen_sql(HARMONIZED_VACATION_SPOTS_SQL)}) c
   on c.city = n.city and c.airport = n.airport
 """
+
+VACATION_SPOTS_ALL_ORIGINS_SQL = f"""
+select f.departure_airport, f.arrival_city as city, f.arrival_airport as airport, w.geo_id,
+       w.total_population, f.co2_emissions_kg_per_person, f.punctual_pct,
+       w.avg_temperature_air_f, w.avg_relative_humidity_pct, w.avg_cloud_cover_pct,
+       w.precipitation_probability_pct
+from ({FLIGHTS_ALL_ORIGINS_SQL}) f
+join ({CITY_WEATHER_SQL}) w on w.geo_name = f.arrival_city
+"""
+
+CHOSEN_SPOTS_BY_ORIGIN_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by departure_airport, city, airport
+                               order by total_population desc nulls last, geo_id nulls last) as rn
+  from ({VACATION_SPOTS_ALL_ORIGINS_SQL}) s) x
+where rn = 1
+"""

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import json_array_text, json_object
 from wayfarer.operators.lookup import top_k
+from wayfarer.plans.gold import (
+    CHOSEN_SPOTS_BY_ORIGIN_SQL,
+    VACATION_SPOTS_REFRESH_SQL,
+    VACATION_SPOTS_REFRESH_V2_SQL,
+)
 from wayfarer.schemas import SPOT_KEYS, SPOT_MEASURES
 
 MIN_PUNCTUAL_PCT = 50
@@ -144,3 +149,22 @@ select * from ({SUITABLE_SPOTS_SQL}) s
 order by co2_emissions_kg_per_person asc nulls last, city asc nulls last, airport asc nulls last
 limit {DEFAULT_TOP_K}
 """
+
+_SUITABLE_SQL = (f"punctual_pct >= {MIN_PUNCTUAL_PCT} "
+                 f"and avg_temperature_air_f >= {MIN_TEMPERATURE_F}")
+
+SUITABLE_SPOTS_AFTER_REFRESH_SQL = f"""
+select * from ({VACATION_SPOTS_REFRESH_SQL}) r where {_SUITABLE_SQL}
+"""
+
+SUITABLE_SPOTS_ATTRACTIONS_SQL = f"""
+select * from ({VACATION_SPOTS_REFRESH_V2_SQL}) r
+where {_SUITABLE_SQL} and korean_restaurant_cnt > 0 and (zoo_cnt > 0 or aquarium_cnt > 0)
+"""
+
+SUITABLE_SPOTS_PER_ORIGIN_SQL = f"""
+select departure_airport, count(*) as candidate_keys,
+       count(case when {_SUITABLE_SQL} then 1 end) as suitable_keys
+from ({CHOSEN_SPOTS_BY_ORIGIN_SQL}) c
+group by departure_airport
+"""

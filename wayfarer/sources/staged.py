@@ -81,3 +81,18 @@ def land_files(stage: DataFrame, paths: list[str]) -> DataFrame:
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.octet_length(F.col("content")).cast("bigint").alias("length"),
         F.col("content"))
+
+
+HOME_CONFIG_SQL = f"""
+select json_extract_string(content, '$.city') as city,
+       json_extract_string(content, '$.state') as state,
+       json_extract_string(content, '$.state_abbreviation') as state_abbreviation,
+       json_extract_string(content, '$.airport') as airport
+from stage_files where path = '{MAIN_HOME_PATH}'
+"""
+
+RAW_AIRPORT_LIST_SQL = f"""
+select 'airport_list.json' as file_name, cast(octet_length(encode(content)) as bigint) as length,
+       content
+from stage_files where path = '{MAIN_AIRPORT_LIST_PATH}'
+"""

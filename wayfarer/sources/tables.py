@@ -55,6 +55,9 @@ def preview(df: DataFrame, n: int = 100) -> DataFrame:
     return df.limit(n)
 
 
+FLIGHT_STATUS_SCAN_SQL = "select * from flight_status"
+
+
 class SourceTables:
     """Lazy access to the source tables of one folder, by attribute name."""
 
