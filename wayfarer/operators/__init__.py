@@ -13,11 +13,10 @@ from wayfarer.operators.merge import (
     unmatched_rows,
     upsert,
 )
-from wayfarer.operators.sketches import approx_distinct_tuples, log_bucket_quantiles
+from wayfarer.operators.sketches import log_bucket_quantiles
 
 __all__ = [
     "SchemaChangeRefused",
-    "approx_distinct_tuples",
     "attach",
     "category_counts",
     "ceil_fraction_of",

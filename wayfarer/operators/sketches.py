@@ -1,4 +1,4 @@
-"""Approximate per-group quantiles and distinct counts.
+"""Approximate per-group quantiles.
 
 Quantiles use logarithmic buckets (the DDSketch idea, Masson et al., VLDB
 2019): a value ``v != 0`` falls in bucket ``k = ceil(log_gamma |v|)`` with
@@ -48,16 +48,3 @@ def log_bucket_quantiles(df: DataFrame, keys: list[str], value: Column,
         reaches = F.col("cum") >= ceil_fraction_of(F.col("total"), q)
         aggs.append(F.min_by(representative, F.when(reaches, F.col("cum"))).alias(name))
     return running.groupBy(*keys).agg(*aggs)
-
-
-def approx_distinct_tuples(columns: list[str], rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct tuples of ``columns``; tuples with a null are skipped.
-
-    ``rsd`` is the relative standard deviation; at 0.01 a 5% error is five
-    standard deviations away. Small groups are counted almost exactly.
-    """
-    complete = None
-    for c in columns:
-        cond = F.col(c).isNotNull()
-        complete = cond if complete is None else complete & cond
-    return F.approx_count_distinct(F.when(complete, F.struct(*columns)), rsd=rsd)

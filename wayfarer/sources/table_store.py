@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,38 @@ COMMIT_DDL = ("version bigint, data_path string, schema_json string, operation s
               "committed_at timestamp_ntz")
 
 
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    data_path: str
+    schema_json: str
+    operation: str
+    committed_at: dt.datetime
+
+
+_UNREAD = object()
+
+
 class VersionedTable:
-    """A table at ``location``: version folders plus ``_commits``."""
+    """A table at ``location``: version folders plus ``_commits``.
+
+    The newest commit is read from the log once and then tracked through this
+    object's own commits (the single-writer assumption).
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.commits_path = f"{self.location}/_commits"
+        self._latest = _UNREAD
+
+    def latest_commit(self) -> Commit | None:
+        """The newest commit, or ``None`` for a table never written."""
+        if self._latest is _UNREAD:
+            self._latest = self._read_latest()
+        return self._latest
 
-    def latest_commit(self):
-        """The newest commit row, or ``None`` for a table never written."""
+    def _read_latest(self) -> Commit | None:
         try:
             log = self.spark.read.schema(COMMIT_DDL).parquet(self.commits_path)
             rows = log.orderBy(log.version.desc()).limit(1).collect()
@@ -47,7 +70,7 @@ class VersionedTable:
             if "PATH_NOT_FOUND" in str(err):
                 return None
             raise
-        return rows[0] if rows else None
+        return Commit(**rows[0].asDict()) if rows else None
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
@@ -65,10 +88,11 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(commit.data_path)
 
     def _log(self, version: int, data_path: str, schema: StructType, operation: str) -> None:
-        row = (version, data_path, json.dumps(schema.jsonValue()), operation,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], COMMIT_DDL)
+        commit = Commit(version, data_path, json.dumps(schema.jsonValue()), operation,
+                        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        (self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_DDL)
          .coalesce(1).write.mode("append").parquet(self.commits_path))
+        self._latest = commit
 
     def _next_version(self) -> int:
         commit = self.latest_commit()
