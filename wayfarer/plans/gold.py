@@ -20,6 +20,7 @@ from wayfarer.schemas import (
     WEATHER_COLUMNS,
     struct,
 )
+from wayfarer.session import shared_folder
 from wayfarer.sources.table_store import VersionedTable
 
 # Namesake cities can give one (city, airport) key several source rows; the
@@ -61,10 +62,20 @@ def duplicate_keys(source: DataFrame) -> DataFrame:
     return counted.where(F.col("source_rows") >= 2)
 
 
-def merged_spots(target: DataFrame, source: DataFrame, schema: StructType) -> DataFrame:
-    """``target`` conformed to ``schema`` and upserted with one source row per key."""
+def merged_spots(target: DataFrame, source: DataFrame, schema: StructType,
+                 materialize: bool = True) -> DataFrame:
+    """``target`` conformed to ``schema`` and upserted with one source row per key.
+
+    The upsert reads the source twice (matches and inserts). With
+    ``materialize`` the one-row-per-key source is checkpointed to the shared
+    checkpoint folder first, so the flight and weather aggregates behind it
+    run once, and a lost executor during the merge does not recompute them.
+    """
     conformed = conform(target, schema)
     chosen = chosen_source_rows(source).select(*schema.fieldNames())
+    if materialize:
+        shared_folder(source.sparkSession)
+        chosen = chosen.checkpoint()
     return upsert(conformed, chosen, SPOT_KEYS)
 
 

@@ -33,8 +33,6 @@ def merge_into(result: VersionedTable, keys: list[str]) -> Callable[[DataFrame,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             if result.exists():
                 kept = result.read().join(batch.select(*keys), on=keys, how="left_anti")
                 merged = kept.unionByName(batch)
