@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 from wayfarer.operators.completion import complete
 from wayfarer.plans import jobs, tasks
 from wayfarer.schemas import SPOTS_V1_DDL
@@ -58,9 +58,9 @@ def test_model_called_once_per_run_and_row_appended_once(spark):
     assert len(os.listdir(calls)) == 1
     assert first == second and len(first) == 1
     assert first[0].status == "recommended" and first[0].body == "Go to Oslo."
-    assert spark.read.parquet(f"{workspace}/outbox").count() == 1
+    assert VersionedTable(spark, f"{workspace}/outbox").read().count() == 1
     tasks.notify(spots, workspace, "2026-08-16", "me@example.com", service)
-    assert spark.read.parquet(f"{workspace}/outbox").count() == 2
+    assert VersionedTable(spark, f"{workspace}/outbox").read().count() == 2
 
 
 def test_no_results_skips_the_model(spark):
@@ -107,7 +107,7 @@ def test_daily_graph_refreshes_then_notifies(spark):
                                 run_key="2026-08-15").first()
     refreshed = table.read()
     expected = jobs.vacation_spots_refresh(spark, source_dir)
-    assert refreshed.exceptAll(expected).count() == 0 and expected.exceptAll(refreshed).count() == 0
+    assert_same_rows(refreshed, expected.columns, [tuple(r) for r in expected.collect()])
     suitable = refreshed.where("punctual_pct >= 50 and avg_temperature_air_f >= 70").count()
     assert row.status == ("recommended" if suitable else "no_results")
     assert len(os.listdir(calls)) == (1 if suitable else 0)

@@ -68,14 +68,13 @@ def raw_file_landing(spark: SparkSession, source_dir: str, location: str | None
                      paths: list[str] | None = None) -> DataFrame:
     """Land staged files into the raw-layer table at ``location``, one row per file name.
 
-    Each file name is its own partition and landing replaces it, so a repeated
-    load leaves one row per file.
+    Landing commits a new table version in which the landed rows replace
+    earlier rows of the same file names, so a repeated load leaves one row per
+    file.
     """
     location = location or job_folder(spark, "raw_files")
     rows = land_files(_tables(spark, source_dir).stage_files, paths or [MAIN_AIRPORT_LIST_PATH])
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(location))
-    return spark.read.parquet(location).select("file_name", "length", "content")
+    return VersionedTable(spark, location).replace_rows(rows, ["file_name"], "land")
 
 
 def silver_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,19 +82,37 @@ def _with_prompt(df: DataFrame, instruction: str | None) -> DataFrame:
     return df.withColumn("prompt", F.concat(F.lit(instruction).cast("string"), F.col("options")))
 
 
+def ordered_json_array(entries: DataFrame) -> DataFrame:
+    """One row, ``options``: the ``json`` texts of ``entries`` as one JSON array
+    ordered by ``(city, airport)`` with nulls first.
+
+    Entries are range-partitioned on the order and each range is sorted and
+    joined into one text chunk in its own task. The final single-row step only
+    concatenates the chunks in range order. It never sorts or holds the
+    individual rows.
+    """
+    ranged = entries.repartitionByRange(F.col("city").asc_nulls_first(),
+                                        F.col("airport").asc_nulls_first())
+    chunks = (ranged.groupBy(F.spark_partition_id().alias("part"))
+              .agg(F.sort_array(F.collect_list(F.struct("city", "airport", "json")))
+                   .alias("rows"))
+              .select("part", F.array_join(F.transform("rows", lambda e: e["json"]), ",")
+                      .alias("chunk")))
+    return chunks.agg(F.sort_array(F.collect_list(F.struct("part", "chunk"))).alias("chunks")
+                      ).select(json_array_text(F.transform("chunks", lambda e: e["chunk"]))
+                               .alias("options"))
+
+
 def recommendation_prompt(spots: DataFrame, instruction: str | None = DEFAULT_INSTRUCTION,
                           columns: list[str] | None = None) -> DataFrame:
     """Exactly one row: ``options``, all spots as a JSON array, and ``prompt``.
 
     Objects carry the spots' columns under lower-case keys, null fields
-    omitted. Each row is serialized where it lives; only the finished
-    objects meet in the final aggregate, which the one-row result needs.
-    The spots come from one home airport's destination keys.
+    omitted, and are serialized where the rows live (see ``ordered_json_array``).
     """
     columns = columns or spots.columns
-    gathered = spots.agg(F.collect_list(_spot_entry(columns)).alias("rows"))
-    return _with_prompt(gathered.select(options_column(F.col("rows")).alias("options")),
-                        instruction)
+    entries = spots.select("city", "airport", json_object(columns).alias("json"))
+    return _with_prompt(ordered_json_array(entries), instruction)
 
 
 PROMPT_SPOT_COLUMNS = [*SPOT_KEYS, *SPOT_MEASURES]

@@ -8,8 +8,8 @@ ordinary Spark jobs. Side effects are made restart-safe:
 * the model's answers for a run are written to a table keyed by the run
   before they are read, and a restarted run reuses them, so the model is
   called at most once per run;
-* the notification row replaces its own run's partition of the outbox, so a
-  restarted run still leaves exactly one row.
+* the notification row replaces any row of its own run in the outbox table,
+  so a restarted run still leaves exactly one row.
 """
 
 from __future__ import annotations
@@ -72,13 +72,12 @@ class RunLog:
 
 
 def append_once(df: DataFrame, location: str, key_column: str, key: str) -> DataFrame:
-    """Write ``df`` as partition ``key_column=key`` of the table at ``location``,
-    replacing that partition if a previous attempt wrote it; other partitions stay."""
-    (df.withColumn(key_column, F.lit(key))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key_column).parquet(location))
-    return (df.sparkSession.read.parquet(location)
-            .where(F.col(key_column) == F.lit(key)).drop(key_column))
+    """Add ``df`` to the table at ``location`` under ``key_column = key``, replacing
+    rows a previous attempt with the same key wrote; returns the key's rows."""
+    table = VersionedTable(df.sparkSession, location)
+    keyed = df.withColumn(key_column, F.lit(key))
+    stored = table.replace_rows(keyed, [key_column], f"append {key}")
+    return stored.where(F.col(key_column) == F.lit(key)).drop(key_column)
 
 
 def model_outcome_once(prompt: DataFrame, location: str,

@@ -113,6 +113,20 @@ class VersionedTable:
         self._log(version, data_path, df.schema, operation)
         return self.read()
 
+    def replace_rows(self, rows: DataFrame, keys: list[str],
+                     operation: str = "replace") -> DataFrame:
+        """Commit a version in which ``rows`` replace every row sharing their keys.
+
+        Rows with other keys are carried over unchanged; nothing is deleted
+        from storage. Replaying the same ``rows`` gives the same table.
+        """
+        if self.exists():
+            kept = self.read().join(rows.select(*keys).distinct(), on=keys, how="left_anti")
+            merged = kept.unionByName(rows)
+        else:
+            merged = rows
+        return self.commit(merged, operation)
+
     def evolve_schema(self, schema: StructType) -> DataFrame:
         """Log ``schema`` for the current data; callers validate the change first."""
         commit = self.latest_commit()

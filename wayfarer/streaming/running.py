@@ -33,12 +33,7 @@ def merge_into(result: VersionedTable, keys: list[str]) -> Callable[[DataFrame,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if result.exists():
-                kept = result.read().join(batch.select(*keys), on=keys, how="left_anti")
-                merged = kept.unionByName(batch)
-            else:
-                merged = batch
-            result.commit(merged, f"batch {batch_id}")
+            result.replace_rows(batch, keys, f"batch {batch_id}")
         finally:
             batch.unpersist()
 
