@@ -97,3 +97,26 @@ def test_landing_counts_utf8_bytes(spark):
     from wayfarer.sources.staged import land_files
     row = land_files(stage(spark, {"a/b/é.json": "añ€"}), ["a/b/é.json"]).first()
     assert (row.file_name, row.length) == ("é.json", len("añ€".encode()))
+
+
+def test_files_on_storage_read_like_staged_rows(spark, tmp_path):
+    from wayfarer.sources.files import read_json_object, read_positional_json, read_raw_files
+    home = tmp_path / "home"
+    home.mkdir()
+    (home / "home.json").write_text(json.dumps({"city": "Åre", "airport": "ARE"}, indent=4))
+    assert [tuple(r) for r in read_json_object(spark, str(home)).collect()] == [
+        ("Åre", None, None, "ARE")]
+    lists = tmp_path / "lists"
+    lists.mkdir()
+    (lists / "airport_list.json").write_text(json.dumps([["N", "C", "US", "AAA"], ["S"]],
+                                                        indent=2))
+    rows = [tuple(r) for r in read_positional_json(spark, str(lists)).orderBy("pos").collect()]
+    assert rows == [(0, "N", "C", "US", "AAA"), (1, "S", None, None, None)]
+    raw = read_raw_files(spark, str(lists)).first()
+    assert raw.file_name == "airport_list.json"
+    assert raw.length == len((lists / "airport_list.json").read_bytes())
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "home.json").write_text('["not", "an", "object"]')
+    with pytest.raises(PySparkException):
+        read_json_object(spark, str(bad)).collect()

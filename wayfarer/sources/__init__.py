@@ -1,5 +1,6 @@
 """Sources and sinks: source tables, staged repository files, versioned tables."""
 
+from wayfarer.sources.files import read_json_object, read_positional_json, read_raw_files
 from wayfarer.sources.staged import (
     airport_directory,
     home_airport,
@@ -20,6 +21,9 @@ __all__ = [
     "home_config",
     "land_files",
     "preview",
+    "read_json_object",
+    "read_positional_json",
+    "read_raw_files",
     "scan",
     "staged_file",
 ]

@@ -23,7 +23,7 @@ def staged_file(stage: DataFrame, path: str) -> DataFrame:
     return stage.where(F.col("path") == F.lit(path))
 
 
-def _failing_parse(content: Column, ddl: str, shape: str, opener: str,
+def failing_parse(content: Column, ddl: str, shape: str, opener: str,
                    closer: str) -> Column:
     """Parse JSON text under ``ddl``; malformed text or the wrong top-level shape fails the job."""
     parsed = F.from_json(content, ddl, {"mode": "FAILFAST"})
@@ -38,7 +38,7 @@ def home_config(stage: DataFrame, path: str = MAIN_HOME_PATH) -> DataFrame:
     Missing fields are null, extra fields are ignored and names match
     case-sensitively. Content that is not one JSON object fails the job.
     """
-    home = _failing_parse(F.col("content"), HOME_DDL, "one JSON object", "{", "}")
+    home = failing_parse(F.col("content"), HOME_DDL, "one JSON object", "{", "}")
     return staged_file(stage, path).select(home.alias("home")).select("home.*")
 
 
@@ -64,7 +64,7 @@ def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH) -> D
     Elements missing from short entries, and JSON nulls, are null; nothing is
     trimmed, re-cased, dropped or deduplicated.
     """
-    entries = _failing_parse(F.col("content"), "array<array<string>>",
+    entries = failing_parse(F.col("content"), "array<array<string>>",
                              "one JSON array", "[", "]")
     exploded = staged_file(stage, path).select(F.posexplode(entries).alias("pos", "entry"))
     return exploded.select(
