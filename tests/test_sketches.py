@@ -87,3 +87,26 @@ def test_distinct_flights_match_brute_force(spark, dataset):
     assert set(got) == all_routes
     for key in all_routes:
         assert got[key] == exact.get(key, 0), key
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_route_arrival_delay_matches_brute_force(spark, dataset):
+    source_dir = data_dir(dataset)
+    status = pd.read_parquet(f"{source_dir}/flight_status.parquet")
+    timed = status.dropna(subset=["scheduled_arrival", "actual_ingate"])
+    timed = timed.assign(delay=(timed.actual_ingate - timed.scheduled_arrival).dt.total_seconds()
+                         / 60)
+    route = ["departure_iata_airport_code", "arrival_iata_airport_code"]
+    got = {(r[0], r[1]): r for r in jobs.route_arrival_delay(spark, source_dir).collect()}
+    groups = timed.groupby(route)["delay"]
+    assert len(got) == groups.ngroups
+    for key, values in groups:
+        vals = list(values)
+        row = got[key]
+        assert row.landed_flights == len(vals)
+        assert math.isclose(row.avg_delay_min, sum(vals) / len(vals), rel_tol=1e-9, abs_tol=1e-9)
+        late = sum(v > flights.LATE_AFTER_MINUTES for v in vals) / len(vals) * 100
+        assert math.isclose(row.late_pct, late, rel_tol=1e-9, abs_tol=1e-9)
+        for name, q in (("p50_delay_min", 0.5), ("p90_delay_min", 0.9)):
+            exact = exact_quantile(vals, q)
+            assert abs(row[name] - exact) <= 0.01 * abs(exact) + 1e-9, (key, name)

@@ -121,6 +121,10 @@ def punctuality_by_carrier_month(spark: SparkSession, source_dir: str) -> DataFr
     return flights.punctuality_by_carrier_month(_tables(spark, source_dir).flight_status)
 
 
+def route_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flights.route_arrival_delay(_tables(spark, source_dir).flight_status)
+
+
 def route_co2_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.route_co2_quantiles(_tables(spark, source_dir).flight_schedules)
 
@@ -171,6 +175,13 @@ def city_weather_window(spark: SparkSession, source_dir: str,
     return _city_weather(_tables(spark, source_dir), from_date, to_date)
 
 
+def city_weather_population_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return places.city_weather_population_weighted(
+        _major(t), places.zip_codes_in_city(t.geo_relationships),
+        places.weather_forecast(t.forecast_day), places.zip_populations(t.timeseries))
+
+
 def city_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return places.city_weather_daily(_major(t), places.zip_codes_in_city(t.geo_relationships),
