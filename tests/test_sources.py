@@ -78,3 +78,25 @@ def test_refresh_plan_has_no_python_or_cartesian_step(spark):
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_lookup_is_broadcast_only_within_its_size_bound(spark):
+    from wayfarer.operators.lookup import broadcast_within
+    from wayfarer.plans import flights
+    source_dir = data_dir("sf0.01")
+    stage = scan(spark, source_dir, "stage_files")
+    status = scan(spark, source_dir, "flight_status")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        within = flights.with_arrival_city(status, "arrival_iata_airport_code",
+                                           flights.staged_airport_lookup(stage))
+        assert "BroadcastHashJoin" in _plan(within)
+        unbounded = broadcast_within(flights.airport_city_lookup(
+            jobs.airport_directory_load(spark, source_dir)), size_bound_bytes=10 ** 12)
+        beyond = flights.with_arrival_city(status, "arrival_iata_airport_code", unbounded)
+        plan = _plan(beyond)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

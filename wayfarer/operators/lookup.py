@@ -13,14 +13,29 @@ def latest_per_code(entries: DataFrame, code: str, value: str, position: str) ->
             .groupBy(code).agg(F.max_by(F.col(value), F.col(position)).alias(value)))
 
 
+# Largest lookup, in bytes, that is hinted for broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_within(df: DataFrame, size_bound_bytes: int | None,
+                     limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` hinted for broadcast when a proven bound on its size fits ``limit_bytes``.
+
+    Without a bound, or above the limit, ``df`` is returned unhinted: the
+    optimizer then broadcasts it only if its estimated or measured (AQE) size
+    is under the session threshold, and otherwise shuffles both sides.
+    """
+    if size_bound_bytes is not None and size_bound_bytes <= limit_bytes:
+        return F.broadcast(df)
+    return df
+
+
 def attach(df: DataFrame, probe: Column, lookup: DataFrame, key: str, value: str,
            out: str) -> DataFrame:
     """Add ``out``: the lookup ``value`` whose ``key`` equals ``probe``, else null.
 
-    ``lookup`` has one row per key, so the left join never multiplies rows.
-    No hint is given: the optimizer broadcasts the lookup when its measured or
-    estimated size is under the broadcast threshold and shuffles both sides
-    otherwise.
+    ``lookup`` has one row per key, so the left join never multiplies rows. A
+    broadcast hint on ``lookup`` (see ``broadcast_within``) is kept.
     """
     side = lookup.select(F.col(key).alias("__lookup_key"), F.col(value).alias(out))
     return df.join(side, probe == F.col("__lookup_key"), "left").drop("__lookup_key")

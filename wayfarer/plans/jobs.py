@@ -33,7 +33,7 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def _lookup(t: SourceTables) -> DataFrame:
-    return flights.airport_city_lookup(airport_directory(t.stage_files))
+    return flights.staged_airport_lookup(t.stage_files)
 
 
 # --- sources ---------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.plans import flights, places
-from wayfarer.sources.staged import airport_directory, home_airport
+from wayfarer.sources.staged import home_airport
 from wayfarer.sources.tables import SourceTables
 
 Builder = Callable[[SparkSession, SourceTables], DataFrame]
@@ -29,7 +29,7 @@ def _flights_from_home(spark: SparkSession, t: SourceTables) -> DataFrame:
     else:
         emissions = emissions.where(F.col("departure_airport") == F.lit(home))
         punctuality = punctuality.where(F.col("departure_iata_airport_code") == F.lit(home))
-    lookup = flights.airport_city_lookup(airport_directory(t.stage_files))
+    lookup = flights.staged_airport_lookup(t.stage_files)
     return flights.routes_with_both_figures(emissions, punctuality, lookup)
 
 

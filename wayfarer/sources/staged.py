@@ -58,6 +58,12 @@ def home_airport(stage: DataFrame, path: str = MAIN_HOME_PATH) -> str | None:
     return rows[0]["airport"]
 
 
+def staged_size(stage: DataFrame, path: str) -> int | None:
+    """Bytes of the staged file at ``path`` (one small value read on the driver), or None."""
+    row = staged_file(stage, path).select("size").first()
+    return None if row is None else row["size"]
+
+
 def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH) -> DataFrame:
     """The positional airport list, one row per entry with its 0-based position.
 
