@@ -79,11 +79,24 @@ class VersionedTable:
         commit = self.latest_commit()
         return None if commit is None else StructType.fromJson(json.loads(commit.schema_json))
 
-    def read(self) -> DataFrame:
-        """The current version under its logged schema."""
-        commit = self.latest_commit()
+    def history(self) -> DataFrame:
+        """The commit log: one row per version with its folder, schema and operation."""
+        return self.spark.read.schema(COMMIT_DDL).parquet(self.commits_path)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current version, or an earlier ``version``, under its logged schema.
+
+        Versions are immutable folders that are never rewritten, so an old
+        version reads exactly as it was committed.
+        """
+        if version is None:
+            commit = self.latest_commit()
+        else:
+            rows = self.history().where(f"version = {int(version)}").limit(1).collect()
+            commit = Commit(**rows[0].asDict()) if rows else None
         if commit is None:
-            raise FileNotFoundError(f"table at {self.location} has no committed version")
+            raise FileNotFoundError(
+                f"table at {self.location} has no committed version {version or ''}".strip())
         schema = StructType.fromJson(json.loads(commit.schema_json))
         return self.spark.read.schema(schema).parquet(commit.data_path)
 
