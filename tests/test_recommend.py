@@ -117,3 +117,15 @@ def test_home_origin_prompt_agrees_with_home_source(spark):
     per_origin = {r.departure_airport: r.suitable_keys
                   for r in jobs.suitable_spots_per_origin(spark, source_dir).collect()}
     assert per_origin.get(home, 0) == suitable_home
+
+
+def test_prompt_of_a_hot_repeated_key_keeps_every_row_in_order(spark):
+    hot = [("Hot", "HOT", float(i % 3), 90.0, 80.0, 1.0, 1.0, 1.0) for i in range(3000)]
+    other = [("Alpha", "AAA", 1.0, 90.0, 80.0, 1.0, 1.0, 1.0), (None, "NUL", 1.0, 90.0, 80.0,
+                                                                 1.0, 1.0, 1.0)]
+    spots = spark.createDataFrame(hot + other, SPOTS_V1_DDL).repartition(8)
+    options = json.loads(recommend.recommendation_prompt(spots, "x").first().options)
+    assert len(options) == len(hot) + len(other)
+    keys = [(o.get("city") is not None, o.get("city") or "", o.get("airport") or "",
+             o["co2_emissions_kg_per_person"]) for o in options]
+    assert keys == sorted(keys)

@@ -84,17 +84,21 @@ def _with_prompt(df: DataFrame, instruction: str | None) -> DataFrame:
 
 def ordered_json_array(entries: DataFrame) -> DataFrame:
     """One row, ``options``: the ``json`` texts of ``entries`` as one JSON array
-    ordered by ``(city, airport)`` with nulls first.
-
-    Entries are range-partitioned on the order and each range is sorted and
-    joined into one text chunk in its own task. The final single-row step only
-    concatenates the chunks in range order. It never sorts or holds the
-    individual rows.
+    ordered by ``(city, airport)`` with nulls first, then by the text itself.
+
+    Entries are range-partitioned on that order and each range is sorted and
+    joined into one text chunk in its own task; the final single-row step only
+    concatenates the chunks in range order, never sorting or holding the
+    individual rows. A per-row id ends the range key, so a key repeated on a
+    third of the rows still spreads over many ranges; rows that tie up to the
+    id are identical texts, so their order does not change the result.
     """
-    ranged = entries.repartitionByRange(F.col("city").asc_nulls_first(),
-                                        F.col("airport").asc_nulls_first())
+    order = [F.col("city").asc_nulls_first(), F.col("airport").asc_nulls_first(),
+             F.col("json").asc_nulls_first(), F.col("row_id")]
+    ranged = entries.withColumn("row_id", F.monotonically_increasing_id()).repartitionByRange(
+        *order)
     chunks = (ranged.groupBy(F.spark_partition_id().alias("part"))
-              .agg(F.sort_array(F.collect_list(F.struct("city", "airport", "json")))
+              .agg(F.sort_array(F.collect_list(F.struct("city", "airport", "json", "row_id")))
                    .alias("rows"))
               .select("part", F.array_join(F.transform("rows", lambda e: e["json"]), ",")
                       .alias("chunk")))
