@@ -129,3 +129,27 @@ def test_prompt_of_a_hot_repeated_key_keeps_every_row_in_order(spark):
     keys = [(o.get("city") is not None, o.get("city") or "", o.get("airport") or "",
              o["co2_emissions_kg_per_person"]) for o in options]
     assert keys == sorted(keys)
+
+
+def _as_objects(df):
+    objects = [{k.lower(): v for k, v in r.asDict().items() if v is not None}
+               for r in df.collect()]
+    return sorted(objects, key=lambda o: json.dumps(o, sort_keys=True))
+
+
+@pytest.mark.parametrize("prompt_job, spots_job", [
+    (jobs.recommendation_prompt_top_k, jobs.spots_top_k),
+    (jobs.recommendation_prompt_v2, jobs.suitable_spots_attractions),
+])
+def test_prompt_round_trips_its_spots(spark, prompt_job, spots_job):
+    source_dir = data_dir("sf0.01")
+    options = json.loads(prompt_job(spark, source_dir).first().options)
+    assert [(o.get("city") is None, o.get("city"), o.get("airport") is None, o.get("airport"))
+            for o in options] == sorted(
+        [(o.get("city") is None, o.get("city"), o.get("airport") is None, o.get("airport"))
+         for o in options], key=lambda k: (not k[0], k[1] or "", not k[2], k[3] or ""))
+    got = sorted(options, key=lambda o: json.dumps(o, sort_keys=True))
+    want = _as_objects(spots_job(spark, source_dir))
+    assert len(got) == len(want) and len(got) > 0
+    for g, w in zip(got, want):
+        assert g.keys() == w.keys() and all(_close(g[k], w[k]) for k in g)
