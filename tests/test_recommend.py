@@ -56,6 +56,7 @@ def test_prompt_on_no_spots_and_null_instruction(spark, spots):
 
 
 def test_notification_statuses(spark):
+    # Model answers and errors made up for the test.
     outcomes = spark.createDataFrame(
         [("[]", "ignored", None), ('[{"city": "A"}]', "Go to A", None),
          ('[{"city": "A"}]', None, "RuntimeError: down")],

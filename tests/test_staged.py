@@ -40,6 +40,7 @@ def test_home_config_absent_gives_no_rows(spark):
     assert home_airport(stage(spark, {"other.txt": "x"})) is None
 
 
+# Deliberately broken file contents, made up for the test.
 @pytest.mark.parametrize("content", ["{ not json", '[{"airport": "X"}]', ""])
 def test_home_config_malformed_fails(spark, content):
     with pytest.raises(PySparkException):
@@ -115,7 +116,7 @@ def test_files_on_storage_read_like_staged_rows(spark, tmp_path):
     raw = read_raw_files(spark, str(lists)).first()
     assert raw.file_name == "airport_list.json"
     assert raw.length == len((lists / "airport_list.json").read_bytes())
-    bad = tmp_path / "bad"
+    bad = tmp_path / "bad"  # a made-up malformed file
     bad.mkdir()
     (bad / "home.json").write_text('["not", "an", "object"]')
     with pytest.raises(PySparkException):

@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def counting_service(calls_dir: str, answer: str = "Go to Oslo."):
+    """A stand-in model made up for the test: records each call and gives a fixed answer."""
     def service(prompt: str) -> str:
         open(os.path.join(calls_dir, uuid.uuid4().hex), "w").close()
         return answer
@@ -30,6 +31,7 @@ def counting_service(calls_dir: str, answer: str = "Go to Oslo."):
 
 
 def failing_service(prompt: str) -> str:
+    """A stand-in model made up for the test that is never reachable."""
     raise ConnectionError("model endpoint unreachable")
 
 

@@ -179,7 +179,7 @@ def city_weather_population_weighted(spark: SparkSession, source_dir: str) -> Da
     t = _tables(spark, source_dir)
     return places.city_weather_population_weighted(
         _major(t), places.zip_codes_in_city(t.geo_relationships),
-        places.weather_forecast(t.forecast_day), places.zip_populations(t.timeseries))
+        places.weather_forecast(t.forecast_day), places.zip_populations(t.timeseries, t.geo_index))
 
 
 def city_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
