@@ -100,3 +100,20 @@ def test_lookup_is_broadcast_only_within_its_size_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_measured_broadcast_hints_only_proven_small_sides(spark):
+    from wayfarer.operators.lookup import measured_broadcast
+    big = spark.range(5000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hinted = big.join(measured_broadcast(small), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert sorted(r.k for r in hinted.collect()) == [1, 2]
+        unhinted = big.join(measured_broadcast(small, limit_bytes=10), "k")
+        assert "SortMergeJoin" in _plan(unhinted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -4,7 +4,13 @@ from wayfarer.operators.aggregates import category_counts, ceil_fraction_of, gro
 from wayfarer.operators.completion import complete
 from wayfarer.operators.dedup import key_counts_with_choice, one_per_key, order_struct
 from wayfarer.operators.hierarchy import reachable_from
-from wayfarer.operators.lookup import attach, latest_per_code, top_k
+from wayfarer.operators.lookup import (
+    attach,
+    broadcast_within,
+    latest_per_code,
+    measured_broadcast,
+    top_k,
+)
 from wayfarer.operators.merge import (
     SchemaChangeRefused,
     check_additive,
@@ -18,6 +24,7 @@ from wayfarer.operators.sketches import log_bucket_quantiles
 __all__ = [
     "SchemaChangeRefused",
     "attach",
+    "broadcast_within",
     "category_counts",
     "ceil_fraction_of",
     "check_additive",
@@ -27,6 +34,7 @@ __all__ = [
     "key_counts_with_choice",
     "latest_per_code",
     "log_bucket_quantiles",
+    "measured_broadcast",
     "merge_audit",
     "one_per_key",
     "order_struct",

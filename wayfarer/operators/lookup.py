@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.session import shared_folder
+
 
 def latest_per_code(entries: DataFrame, code: str, value: str, position: str) -> DataFrame:
     """One row per non-null ``code`` with the ``value`` of its highest ``position``:
@@ -30,6 +32,23 @@ def broadcast_within(df: DataFrame, size_bound_bytes: int | None,
     return df
 
 
+def measured_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` materialized once, and hinted for broadcast if it is proven small.
+
+    The rows are checkpointed to the shared checkpoint folder, then one
+    aggregate over the checkpoint gives the row count and the widest row (as
+    JSON text, an upper bound of its in-memory size plus a fixed overhead).
+    Their product bounds the broadcast; above ``limit_bytes`` the checkpoint
+    is returned unhinted and joins shuffle.
+    """
+    shared_folder(df.sparkSession)
+    stored = df.checkpoint()
+    width = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in stored.columns])))
+    rows, widest = stored.agg(F.count(F.lit(1)), F.max(width)).first()
+    bound = rows * ((widest or 0) + 64)
+    return broadcast_within(stored, bound, limit_bytes)
+
+
 def attach(df: DataFrame, probe: Column, lookup: DataFrame, key: str, value: str,
            out: str) -> DataFrame:
     """Add ``out``: the lookup ``value`` whose ``key`` equals ``probe``, else null.

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators.completion import complete
+from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.plans import flights, gold, places, publish, recommend, runs, tasks
 from wayfarer.schemas import SPOTS_V1_DDL, SPOTS_V2_DDL, struct
 from wayfarer.session import job_folder
@@ -188,8 +189,14 @@ def city_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
                                      places.zip_day_weather(t.forecast_day))
 
 
+def _measured_major(t: SourceTables) -> DataFrame:
+    """Major cities materialized once and broadcast when proven small: they filter
+    the address table before its large joins."""
+    return measured_broadcast(_major(t))
+
+
 def _attractions(t: SourceTables) -> DataFrame:
-    return places.city_attractions(t.poi, t.poi_addresses, t.addresses, _major(t))
+    return places.city_attractions(t.poi, t.poi_addresses, t.addresses, _measured_major(t))
 
 
 def city_attractions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +205,7 @@ def city_attractions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return places.city_category_counts(t.poi, t.poi_addresses, t.addresses, _major(t))
+    return places.city_category_counts(t.poi, t.poi_addresses, t.addresses, _measured_major(t))
 
 
 def shared_zip_codes(spark: SparkSession, source_dir: str) -> DataFrame:
