@@ -151,6 +151,17 @@ def _major(t: SourceTables) -> DataFrame:
     return places.major_us_cities(t.timeseries, t.geo_index, t.geo_relationships)
 
 
+def _measured_major(t: SourceTables) -> DataFrame:
+    """Major cities materialized once per job and broadcast when proven small.
+
+    They are the selective side of the joins with zips and addresses, so a
+    broadcast keeps those larger tables from being shuffled for the join.
+    """
+    if "_measured_major" not in t.__dict__:
+        t.__dict__["_measured_major"] = measured_broadcast(_major(t))
+    return t.__dict__["_measured_major"]
+
+
 def major_us_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.largest_first(_major(_tables(spark, source_dir)))
 
@@ -162,7 +173,7 @@ def zip_codes_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _city_weather(t: SourceTables, from_date: dt.date | None = None,
                   to_date: dt.date | None = None) -> DataFrame:
-    return places.city_weather(_major(t), places.zip_codes_in_city(t.geo_relationships),
+    return places.city_weather(_measured_major(t), places.zip_codes_in_city(t.geo_relationships),
                                places.weather_forecast(t.forecast_day, from_date, to_date))
 
 
@@ -179,22 +190,17 @@ def city_weather_window(spark: SparkSession, source_dir: str,
 def city_weather_population_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return places.city_weather_population_weighted(
-        _major(t), places.zip_codes_in_city(t.geo_relationships),
+        _measured_major(t), places.zip_codes_in_city(t.geo_relationships),
         places.weather_forecast(t.forecast_day), places.zip_populations(t.timeseries, t.geo_index))
 
 
 def city_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return places.city_weather_daily(_major(t), places.zip_codes_in_city(t.geo_relationships),
+    return places.city_weather_daily(_measured_major(t),
+                                     places.zip_codes_in_city(t.geo_relationships),
                                      places.zip_day_weather(t.forecast_day))
 
 
-def _measured_major(t: SourceTables) -> DataFrame:
-    """Major cities materialized once and broadcast when proven small: they filter
-    the address table before its large joins."""
-    return measured_broadcast(_major(t))
-
-
 def _attractions(t: SourceTables) -> DataFrame:
     return places.city_attractions(t.poi, t.poi_addresses, t.addresses, _measured_major(t))
 
@@ -215,7 +221,8 @@ def shared_zip_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def major_cities_missing_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return places.largest_first(places.cities_missing_weather(_major(t), _city_weather(t)))
+    return places.largest_first(places.cities_missing_weather(_measured_major(t),
+                                                              _city_weather(t)))
 
 
 def geo_hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
