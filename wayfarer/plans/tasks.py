@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.completion import complete
 from wayfarer.plans import gold, recommend
-from wayfarer.schemas import SOURCE_DDL
+from wayfarer.schemas import SOURCE_DDL, SPOTS_V1_DDL
 from wayfarer.sources.table_store import VersionedTable
 
 REFRESH_TASK = "vacation_spots_update"
@@ -94,11 +94,15 @@ def model_outcome_once(prompt: DataFrame, location: str,
     return store.commit(outcome, "complete")
 
 
+SpotFilter = Callable[[DataFrame], DataFrame]
+
+
 def notify(spots: DataFrame, workspace: str, run_key: str, recipient: str,
            service: Callable[[str], str] | None,
-           instruction: str | None = recommend.DEFAULT_INSTRUCTION) -> DataFrame:
+           instruction: str | None = recommend.DEFAULT_INSTRUCTION,
+           spot_filter: SpotFilter = recommend.suitable_spots) -> DataFrame:
     """Filter the table, build the prompt, ask the model once and append the notification."""
-    prompt = recommend.recommendation_prompt(recommend.suitable_spots(spots), instruction)
+    prompt = recommend.recommendation_prompt(spot_filter(spots), instruction)
     outcome = model_outcome_once(prompt, f"{workspace}/completions/{run_key}", service)
     row = recommend.notification(outcome, recipient)
     return append_once(row, f"{workspace}/outbox", "run_key", run_key)
@@ -106,9 +110,13 @@ def notify(spots: DataFrame, workspace: str, run_key: str, recipient: str,
 
 def run_daily_graph(spots_table: VersionedTable, source: DataFrame, workspace: str,
                     recipient: str, service: Callable[[str], str] | None = None,
-                    run_key: str | None = None) -> DataFrame:
-    """Refresh ``spots_table`` from ``source``; only if that succeeds, notify.
+                    run_key: str | None = None, ddl: str = SPOTS_V1_DDL,
+                    spot_filter: SpotFilter = recommend.suitable_spots) -> DataFrame:
+    """Refresh ``spots_table`` from ``source`` under schema ``ddl``; only if that
+    succeeds, notify about the spots ``spot_filter`` keeps.
 
+    For the second table version pass ``SPOTS_V2_DDL``, a source with
+    attraction counts and ``recommend.suitable_spots_with_attractions``.
     Returns the notification row. A failed refresh is recorded and re-raised,
     and nothing is sent.
     """
@@ -116,7 +124,8 @@ def run_daily_graph(spots_table: VersionedTable, source: DataFrame, workspace: s
     run_key = run_key or _now().strftime("%Y-%m-%d")
     log = RunLog(spark, f"{workspace}/run_log")
     with log.task(REFRESH_TASK):
-        refreshed = gold.refresh_table(spots_table, source)
+        refreshed = gold.refresh_table(spots_table, source, ddl)
     with log.task(NOTIFY_TASK):
-        row = notify(refreshed, workspace, run_key, recipient, service)
+        row = notify(refreshed, workspace, run_key, recipient, service,
+                     spot_filter=spot_filter)
     return row
