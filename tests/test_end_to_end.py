@@ -46,7 +46,7 @@ def test_refresh_evolve_refresh_and_notify(spark):
                           "cast(null as bigint) as zoo_cnt, "
                           "cast(null as bigint) as korean_restaurant_cnt "
                           f"from ({gold.VACATION_SPOTS_REFRESH_SQL}) r")
-    expected_sql = gold._refresh_sql(gold.HARMONIZED_VACATION_SPOTS_V2_SQL,
+    expected_sql = gold.refresh_sql(gold.HARMONIZED_VACATION_SPOTS_V2_SQL,
                                      [*SPOT_MEASURES, *ATTRACTION_COLUMNS], refreshed_v1_as_v2)
     names, rows = duck_rows(source_dir, expected_sql)
     assert_same_rows(table.read(), names, rows)

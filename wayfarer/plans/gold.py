@@ -151,7 +151,8 @@ _MEASURES_SQL = ", ".join(SPOT_MEASURES)
 _MEASURES_V2 = [*SPOT_MEASURES, *ATTRACTION_COLUMNS]
 
 
-def _refresh_sql(source_sql: str, measures: list[str], target_sql: str) -> str:
+def refresh_sql(source_sql: str, measures: list[str], target_sql: str) -> str:
+    """DuckDB statement of a refresh of the table ``target_sql`` from ``source_sql``."""
     updated = ", ".join(f"case when s.city is not null then s.{m} else t.{m} end as {m}"
                         for m in measures)
     inserted = ", ".join(f"s.{m}" for m in measures)
@@ -171,9 +172,9 @@ select *, cast(null as bigint) as aquarium_cnt, cast(null as bigint) as zoo_cnt,
 from gold_spots
 """
 
-VACATION_SPOTS_REFRESH_SQL = _refresh_sql(HARMONIZED_VACATION_SPOTS_SQL, SPOT_MEASURES,
+VACATION_SPOTS_REFRESH_SQL = refresh_sql(HARMONIZED_VACATION_SPOTS_SQL, SPOT_MEASURES,
                                           "select * from gold_spots")
-VACATION_SPOTS_REFRESH_V2_SQL = _refresh_sql(HARMONIZED_VACATION_SPOTS_V2_SQL, _MEASURES_V2,
+VACATION_SPOTS_REFRESH_V2_SQL = refresh_sql(HARMONIZED_VACATION_SPOTS_V2_SQL, _MEASURES_V2,
                                              GOLD_SPOTS_V2_SQL)
 VACATION_SPOTS_INITIAL_LOAD_SQL = f"""
 select city, airport, {_MEASURES_SQL} from ({_chosen_sql(HARMONIZED_VACATION_SPOTS_SQL)}) c
