@@ -163,3 +163,30 @@ def test_versions_stay_readable(spark):
         "write", "refresh", "evolve"]
     with pytest.raises(FileNotFoundError):
         table.read(9)
+
+
+def test_upsert_with_a_hot_key_under_skew_splitting(spark):
+    hot = [("Hot", "HOT", float(i), 0.0) for i in range(3000)]
+    cold = [(f"C{i}", f"K{i % 50}", 1.0, 1.0) for i in range(6000)]
+    target = spark.createDataFrame(hot + cold, T_DDL).repartition(16)
+    source_rows = [("Hot", "HOT", 9.0, 9.0), ("C1", "K1", 2.0, 2.0), ("New", "NEW", 3.0, 3.0)]
+    source = spark.createDataFrame(source_rows * 5, T_DDL)  # repeated rows, one kept per key
+    chosen = one_per_key(source, ["city", "airport"], [("a", False)])
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        merged = upsert(target, chosen, ["city", "airport"]).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(merged) == len(hot) + len(cold) + 1
+    hot_rows = [r for r in merged if r.city == "Hot"]
+    assert len(hot_rows) == 3000 and all((r.a, r.b) == (9.0, 9.0) for r in hot_rows)
+    assert sum(1 for r in merged if (r.city, r.airport) == ("C1", "K1") and r.a == 2.0) == 1
+    assert [tuple(r) for r in merged if r.city == "New"] == [("New", "NEW", 3.0, 3.0)]
