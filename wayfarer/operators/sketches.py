@@ -28,9 +28,8 @@ def log_bucket_quantiles(df: DataFrame, keys: list[str], value: Column,
     ``relative_accuracy`` of the exact q-quantile (the smallest value ``v`` with
     at least ``ceil(q * n)`` values ``<= v``). Null and NaN values are skipped.
 
-    ``sums`` adds exact per-group sums of row expressions (over ``__v``, the
-    value, or the input's columns), carried through the bucket pass so the
-    input is scanned once.
+    ``sums`` adds exact per-group sums of row expressions over the input's
+    columns, carried through the bucket pass so the input is scanned once.
     """
     gamma = (1 + relative_accuracy) / (1 - relative_accuracy)
     log_gamma = math.log(gamma)
