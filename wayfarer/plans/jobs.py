@@ -126,6 +126,10 @@ def route_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.route_arrival_delay(_tables(spark, source_dir).flight_status)
 
 
+def route_delay_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flights.route_delay_by_hour(_tables(spark, source_dir).flight_status)
+
+
 def route_co2_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.route_co2_quantiles(_tables(spark, source_dir).flight_schedules)
 
@@ -267,6 +271,14 @@ def vacation_spots_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
 
 
+def vacation_spots_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The destination table at each committed version of one refresh: the stored
+    table as adopted, then the refreshed table, each tagged with its version."""
+    table = _existing_spots(spark, source_dir, "vacation_spots")
+    gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
+    return gold.table_history(table)
+
+
 def vacation_spots_refresh_v2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The destination table evolved to the second schema and refreshed with attraction counts."""
     table = _existing_spots(spark, source_dir, "vacation_spots")
