@@ -161,9 +161,7 @@ def _measured_major(t: SourceTables) -> DataFrame:
     They are the selective side of the joins with zips and addresses, so a
     broadcast keeps those larger tables from being shuffled for the join.
     """
-    if "_measured_major" not in t.__dict__:
-        t.__dict__["_measured_major"] = measured_broadcast(_major(t))
-    return t.__dict__["_measured_major"]
+    return t.derived("measured_major", lambda: measured_broadcast(_major(t)))
 
 
 def major_us_cities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,11 +59,19 @@ FLIGHT_STATUS_SCAN_SQL = "select * from flight_status"
 
 
 class SourceTables:
-    """Lazy access to the source tables of one folder, by attribute name."""
+    """Lazy access to the source tables of one folder, by attribute name, plus
+    derived DataFrames built once per handle (see ``derived``)."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """``build()`` on first use, the same DataFrame afterwards."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_DDL:
