@@ -31,7 +31,8 @@ def test_stream_resumes_from_kept_progress(spark, stream):
     workspace = job_folder(spark, f"{stream}_stream_test")
     landing = f"{workspace}/landing"
     slices[0].coalesce(1).write.mode("append").parquet(landing)
-    first = run_stream(spark, stream, landing, workspace, max_files_per_trigger=1)
+    first = run_stream(spark, stream, landing, workspace, max_files_per_trigger=1,
+                       state_partitions=3)
     expected_first = batch(slices[0])
     assert first.count() == expected_first.count()
     # Later files land; a new query on the same workspace resumes where the first stopped.

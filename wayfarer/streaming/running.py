@@ -42,9 +42,16 @@ def merge_into(result: VersionedTable, keys: list[str]) -> Callable[[DataFrame,
 
 def keep_current(aggregated: DataFrame, keys: list[str], result_location: str,
                  checkpoint_location: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start a query that keeps ``aggregated`` (a streaming per-key aggregate) in a result table."""
-    result = VersionedTable(aggregated.sparkSession, result_location)
+                 processing_time: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that keeps ``aggregated`` (a streaming per-key aggregate) in a result table.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    stream (the session's shuffle partitions otherwise). A restarted stream
+    keeps the number recorded in its checkpoint.
+    """
+    spark = aggregated.sparkSession
+    result = VersionedTable(spark, result_location)
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_location)
               .foreachBatch(merge_into(result, keys)))
@@ -52,7 +59,14 @@ def keep_current(aggregated: DataFrame, keys: list[str], result_location: str,
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def arriving(spark: SparkSession, table: str, landing_dir: str,
@@ -74,7 +88,8 @@ STREAMS: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
 
 
 def run_stream(spark: SparkSession, stream: str, landing_dir: str, workspace: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               state_partitions: int | None = None) -> DataFrame:
     """Process every file now in ``landing_dir`` for ``stream`` and return its result table.
 
     ``workspace`` keeps the stream's checkpoint and result table; calling
@@ -83,7 +98,7 @@ def run_stream(spark: SparkSession, stream: str, landing_dir: str, workspace: st
     table, keys, aggregate = STREAMS[stream]
     source = arriving(spark, table, landing_dir, max_files_per_trigger)
     query = keep_current(aggregate(source), keys, f"{workspace}/result",
-                         f"{workspace}/checkpoint")
+                         f"{workspace}/checkpoint", state_partitions=state_partitions)
     query.awaitTermination()
     result = VersionedTable(spark, f"{workspace}/result")
     if not result.exists():
