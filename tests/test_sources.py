@@ -117,3 +117,14 @@ def test_measured_broadcast_hints_only_proven_small_sides(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_command_line_runs_a_job_into_a_new_path(spark, tmp_path):
+    from wayfarer.__main__ import job_names, main
+    assert "flight_emissions" in job_names() and "vacation_spots_refresh" in job_names()
+    source_dir = data_dir("sf0.001")
+    out = str(tmp_path / "emissions")
+    assert main(["flight_emissions", source_dir, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == jobs.flight_emissions(spark, source_dir).count()
+    assert main(["task_run_outcomes", source_dir, "--show", "3"]) == 0
