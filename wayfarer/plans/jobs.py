@@ -362,7 +362,8 @@ def recommendation_prompt(spark: SparkSession, source_dir: str,
 def recommendation_prompt_top_k(spark: SparkSession, source_dir: str,
                                 instruction: str | None = recommend.DEFAULT_INSTRUCTION,
                                 k: int = recommend.DEFAULT_TOP_K) -> DataFrame:
-    return recommend.recommendation_prompt(spots_top_k(spark, source_dir, k), instruction)
+    return recommend.recommendation_prompt(suitable_spots(spark, source_dir), instruction,
+                                           top_k=k)
 
 
 def recommendation_prompt_v2(spark: SparkSession, source_dir: str,

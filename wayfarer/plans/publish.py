@@ -68,11 +68,21 @@ SILVER_VIEWS: list[tuple[str, list[str], Builder]] = [
 ]
 
 
+def publish(spark: SparkSession, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """Create or replace the lazy view ``name`` over ``df`` with declared column names.
+
+    The view is not materialized; a later view built from ``spark.table(name)``
+    reads through it.
+    """
+    df.toDF(*columns).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def publish_silver_views(spark: SparkSession, tables: SourceTables) -> DataFrame:
     """Register the silver views and return ``(view_name, position, column_name)`` rows
     read back from the registered views."""
     for name, columns, build in SILVER_VIEWS:
-        build(spark, tables).toDF(*columns).createOrReplaceTempView(name)
+        publish(spark, name, build(spark, tables), columns)
     rows = [(name, position, column)
             for name, _, _ in SILVER_VIEWS
             for position, column in enumerate(spark.table(name).columns, start=1)]

@@ -108,13 +108,18 @@ def ordered_json_array(entries: DataFrame) -> DataFrame:
 
 
 def recommendation_prompt(spots: DataFrame, instruction: str | None = DEFAULT_INSTRUCTION,
-                          columns: list[str] | None = None) -> DataFrame:
-    """Exactly one row: ``options``, all spots as a JSON array, and ``prompt``.
+                          columns: list[str] | None = None,
+                          top_k: int | None = None) -> DataFrame:
+    """Exactly one row: ``options``, the spots as a JSON array, and ``prompt``.
 
     Objects carry the spots' columns under lower-case keys, null fields
     omitted, and are serialized where the rows live (see ``ordered_json_array``).
+    With ``top_k`` only the ``top_k`` lowest-CO2 spots are included, cut before
+    serializing.
     """
     columns = columns or spots.columns
+    if top_k is not None:
+        spots = lowest_co2(spots, top_k)
     entries = spots.select("city", "airport", json_object(columns).alias("json"))
     return _with_prompt(ordered_json_array(entries), instruction)
 
