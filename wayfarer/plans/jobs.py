@@ -130,6 +130,10 @@ def route_delay_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.route_delay_by_hour(_tables(spark, source_dir).flight_status)
 
 
+def route_carbon_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flights.route_carbon_trend(_tables(spark, source_dir).flight_schedules)
+
+
 def route_co2_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.route_co2_quantiles(_tables(spark, source_dir).flight_schedules)
 
