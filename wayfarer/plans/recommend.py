@@ -129,7 +129,12 @@ PROMPT_SPOT_COLUMNS = [*SPOT_KEYS, *SPOT_MEASURES]
 
 def prompts_per_origin(candidates: DataFrame,
                        instruction: str | None = DEFAULT_INSTRUCTION) -> DataFrame:
-    """One prompt per departure airport from its suitable destination rows (one per key)."""
+    """One prompt per departure airport from its suitable destination rows (one per key).
+
+    ``candidates`` holds one row per origin and destination key, so an
+    origin's group is bounded by the number of destinations it serves, not by
+    how many flight rows fed the destination measures.
+    """
     entry = F.when(is_suitable(), _spot_entry(PROMPT_SPOT_COLUMNS))
     gathered = candidates.groupBy("departure_airport").agg(
         F.collect_list(entry).alias("rows"))
