@@ -69,6 +69,15 @@ def test_emissions_scan_reads_only_used_columns(spark):
             "estimated_co2_total_tonnes:double>") in plan
 
 
+def test_weekly_co2_scan_prunes_and_pushes_filters(spark):
+    plan = _plan(jobs.route_carbon_trend(spark, data_dir("sf0.01")))
+    assert ("ReadSchema: struct<departure_date:date,departure_airport:string,"
+            "arrival_airport:string,seats:bigint,estimated_co2_total_tonnes:double>") in plan
+    assert "IsNotNull(departure_date)" in plan and "Not(EqualTo(seats,0))" in plan
+    # The weekly means are combined map-side before the first shuffle.
+    assert "partial_avg" in plan and "partial_count" in plan
+
+
 def test_refresh_plan_has_no_python_or_cartesian_step(spark):
     source_dir = data_dir("sf0.01")
     merged = gold.merged_spots(scan(spark, source_dir, "gold_spots"),
