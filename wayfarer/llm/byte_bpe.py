@@ -2,7 +2,7 @@
 
 The ``tokenizers`` library does the merging. It works on characters, so every
 byte stands as one printable character: the vocabulary and the texts go through
-the same byte table, and decoding reverses it. A token may end inside a
+the same byte table, and decoding looks the bytes up by id again. A token may end inside a
 character; decoding therefore joins bytes first, and ``character_ends`` counts a
 character as reached once its last byte is.
 
@@ -33,7 +33,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Unions of neighbouring matches of SPLIT_PATTERN: its matches never cross these.
 PIECE = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-KEPT_PIECES = 250_000
+KEPT_PIECES = 150_000
 LONGEST_KEPT = 64
 
 
@@ -54,27 +54,30 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary, kept for the life of a Python worker."""
 
     def __init__(self, rank_file: bytes):
+        self.ranks = read_ranks(rank_file)
+        self.token_bytes = {rank: token for token, rank in self.ranks.items()}
+        self.known: dict[str, bytes] = {}
+
+    @functools.cached_property
+    def library(self):
+        """The tokenizer, built on first use: a worker that only decodes needs none."""
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task a core
-        ranks = read_ranks(rank_file)
         table = byte_characters()
-        spelled = {token: "".join(table[b] for b in token) for token in ranks}
+        spelled = {token: "".join(table[b] for b in token) for token in self.ranks}
         # Any two tokens whose bytes join to a third may merge, at the rank of the third.
         merges = [(spelled[token[:cut]], spelled[token[cut:]])
-                  for token in sorted(ranks, key=ranks.get)
-                  for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
-        self.library = Tokenizer(models.BPE(
-            vocab={spelled[t]: rank for t, rank in ranks.items()}, merges=merges,
+                  for token in sorted(self.ranks, key=self.ranks.get)
+                  for cut in range(1, len(token))
+                  if token[:cut] in self.ranks and token[cut:] in self.ranks]
+        library = Tokenizer(models.BPE(
+            vocab={spelled[token]: rank for token, rank in self.ranks.items()}, merges=merges,
             ignore_merges=True))
-        self.library.pre_tokenizer = pre_tokenizers.Sequence([
+        library.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        from_character = {c: b for b, c in enumerate(table)}
-        self.token_bytes = {
-            self.library.token_to_id(word): bytes(from_character[c] for c in word)
-            for word in spelled.values()}
-        self.known: dict[str, bytes] = {}
+        return library
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""

@@ -21,7 +21,7 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.
 
     A row is never split, so one longer text forms a slice of its own.
@@ -36,3 +36,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             held += size or 0
         if first < batch.num_rows:
             yield batch.slice(first)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``docs`` whose id is in the first column of ``ids``; null matches null."""
+    wanted = ids.toDF("wanted_id")
+    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi")

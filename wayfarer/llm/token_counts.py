@@ -27,7 +27,7 @@ from wayfarer.llm.text import WHITE_SPACE, slices
 SEAM = re.compile(f"(?<=[{WHITE_SPACE}])[^{WHITE_SPACE}]")
 # str.split() also splits at these, which tokenizers see as symbols.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 LONGEST_KEPT = 64
 
 
