@@ -58,7 +58,7 @@ def keep_state(spark: SparkSession, arrivals: str, schema, folder: str) -> DataF
             spark.conf.set(STATE_STORE, before)
     index = spark.read.parquet(f"{folder}/index")
     return index.groupBy("digest").agg(
-        F.max_by(F.struct("keep", "group_size"), "batch").alias("last")).select("digest", "last.*")
+        F.max_by(F.struct("keep", "group_size"), "batch").alias("last")).select("digest", "last.*").checkpoint()
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
