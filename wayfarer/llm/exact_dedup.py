@@ -18,15 +18,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.text import ASCII_SPACE, with_ids
+from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Files grow as they fill; the default claims several MB ahead for each partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def compared(text: Column) -> Column:
     """What two equal texts share: the text without ASCII white space; null is empty."""
-    return F.translate(F.coalesce(text, F.lit("")), ASCII_SPACE, "")
+    text = F.coalesce(text, F.lit(""))
+    for space in ASCII_SPACE:  # each pass works on bytes; translate() would on characters
+        text = F.replace(text, F.lit(space), F.lit(""))
+    return text
 
 
 def sha256(text: Column) -> Column:
@@ -45,17 +53,19 @@ def keep_state(spark: SparkSession, arrivals: str, schema, folder: str) -> DataF
     state = (spark.readStream.schema(schema).parquet(arrivals).groupBy("digest")
              .agg(F.min(F.struct((-F.col("n_chars")).alias("order"), "id", "row", "location"))
                   .alias("keep"), F.count(F.lit(1)).alias("group_size")))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (state.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True)
          .start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     index = spark.read.parquet(f"{folder}/index")
     return index.groupBy("digest").agg(
         F.max_by(F.struct("keep", "group_size"), "batch").alias("last")).select("digest", "last.*").checkpoint()
@@ -82,14 +92,15 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     arrivals.write.parquet(f"{folder}/arrivals")
     index = keep_state(spark, f"{folder}/arrivals", arrivals.schema, folder)
 
+    # Only texts whose digest repeats are read on, together with the id that stays.
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"),
                         digest(text).alias("digest"))
-    groups = index.where("group_size > 1").select(F.col("keep.id").alias("keep_id"),
-                                                  F.col("digest").alias("keep_digest"))
-    staying = (texts.join(groups, F.col("id").eqNullSafe(F.col("keep_id"))
-                          & (F.col("digest") == F.col("keep_digest")))
-               .select("keep_digest", F.col("text").alias("keep_text")))
-    clashes = (texts.join(staying, F.col("digest") == F.col("keep_digest"))
+    groups = measured_broadcast(index.where("group_size > 1").select("digest", "keep.id")
+                                .toDF("digest", "keep_id"))
+    texts.join(groups, "digest").write.parquet(f"{folder}/hits")
+    hits = spark.read.parquet(f"{folder}/hits")
+    staying = hits.where("id <=> keep_id").select("digest", F.col("text").alias("keep_text"))
+    clashes = (hits.where("not id <=> keep_id").join(staying, "digest")
                .where("text != keep_text").select("digest").checkpoint())
 
     rows = spark.read.schema(arrivals.schema).parquet(f"{folder}/arrivals")
@@ -97,7 +108,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if not clashes.isEmpty():
         # Different texts with one digest: their rows take the text as a second key.
         clashes = clashes.distinct()
-        again = texts.join(clashes, "digest").distinct().toDF("clash_digest", "clash_id", "clash")
+        again = hits.select("digest", "id", "text").join(clashes, "digest").distinct().toDF("clash_digest", "clash_id", "clash")
         rows = rows.join(again, (F.col("digest") == F.col("clash_digest"))
                          & F.col("id").eqNullSafe(F.col("clash_id")), "left").withColumn(
             "clash", F.coalesce("clash", F.lit("")))
