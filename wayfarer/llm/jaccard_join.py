@@ -9,8 +9,9 @@ Documents with the same prefix and size form one group, which stands in the join
 once. Groups of near copies can still be large, and comparing all their pairs would
 grow with the square. Components need fewer comparisons:
 
-1. Each document is compared with the first of its group and with the first
-   document of each prefix shingle it has. Most near copies are joined by these.
+1. Each document is compared with the first of its group, and with one document for
+   each prefix shingle it has: the one with the fewest rare shingles, which is the
+   closest to what a group has in common. Most near copies are joined by these.
 2. Documents that share a prefix shingle but are still in different components are
    compared, all of them. So no link that matters is missed.
 """
@@ -30,8 +31,10 @@ from wayfarer.llm.text import slices, with_ids
 from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
-# Shingles hashed into this share of all hashes are counted. Prefixes are the first
-# tenth or so of each set in hash order, so they lie in it almost wholly.
+# All shingles hashed into this share of all hashes are counted. Prefixes are the first
+# tenth or so of each set in hash order, so they lie in it almost wholly. Of other
+# shingles, only those that repeat within a slice of the texts are counted: the marks
+# of large groups, whose own shingles then all go last.
 COUNTED = 3 / 16
 FREQUENT = 50
 # How many frequent shingles go last, at most: the list is sent to every task.
@@ -43,15 +46,17 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """The most frequent shingles of the counted range, sorted by hash."""
+    """The most frequent of the counted shingles, sorted by hash."""
     limit = np.uint64(COUNTED * 2.0 ** 64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 8 << 20):
-            sets = [shingle_set(t or "", width) for t in part.column("text").to_pylist()]
-            found, times = np.unique(np.concatenate([s[:np.searchsorted(s, limit)] for s in sets]),
-                                     return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shingle": found.view(np.int64), "rows": times})
+            found, times = np.unique(np.concatenate([
+                shingle_set(t or "", width) for t in part.column("text").to_pylist()]),
+                return_counts=True)
+            counted = (found < limit) | (times > 1)
+            yield pa.RecordBatch.from_pydict({"shingle": found[counted].view(np.int64),
+                                              "rows": times[counted]})
 
     counts = (texts.select("text").mapInArrow(count, "shingle long, rows long")
               .groupBy("shingle").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= FREQUENT)
@@ -60,12 +65,13 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: ``id``, ``size`` of its set, ``digest`` of the set, and its ``prefix``."""
+    """Per document: ``id``, ``size`` and ``digest`` of its set, its ``prefix``, and how
+    many shingles of that are ``rare``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.random.default_rng(7)
         keys = weights.integers(1, 1 << 62, 2, np.uint64) * np.uint64(2) + np.uint64(1)
         for part in slices(batches, "text"):
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, rare = [], [], [], []
             for text in part.column("text").to_pylist():
                 found = shingle_set(text or "", width)
                 n = len(found)
@@ -76,27 +82,35 @@ def prefixes(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -
                 last = frequent[np.minimum(at, len(frequent) - 1)] == found if len(frequent) \
                     else np.zeros(n, bool)
                 ordered = np.concatenate([found[~last], found[last]])
-                firsts.append(ordered[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
+                length = n - -(-percent * n // 100) + 1 if n else 0
+                firsts.append(ordered[:length].view(np.int64))
+                rare.append(min(length, n - int(last.sum())))
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id"), "size": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
-                "prefix": pa.array(firsts, pa.list_(pa.int64()))})
+                "prefix": pa.array(firsts, pa.list_(pa.int64())),
+                "rare": pa.array(rare, pa.int64())})
 
-    return texts.mapInArrow(run, "id long, size long, digest binary, prefix array<long>")
+    return texts.mapInArrow(
+        run, "id long, size long, digest binary, prefix array<long>, rare long")
+
+
+def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
+    """How many shingles two alike sets of these sizes share at least."""
+    return F.ceil(percent * (size_a + size_b) / F.lit(100.0 + percent) - 1e-9)
 
 
 def enough_in_common(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     """Whether two sets that share so many prefix shingles can still be alike.
 
-    Alike sets share at least ``needed`` shingles. In an order common to both, those
-    outside either prefix are the last ones, and no more than the longer set has
-    outside its prefix. The rest must be in both prefixes.
+    In an order common to both, shared shingles outside either prefix are the last
+    ones, and no more than the longer set has outside its prefix. The rest of
+    ``least_overlap`` must be in both prefixes.
     """
     longer = F.greatest(size_a, size_b)
-    needed = F.ceil(percent * (size_a + size_b) / F.lit(100.0 + percent) - 1e-9)
     outside = F.ceil(percent * longer / F.lit(100.0) - 1e-9) - 1
     return ((100 * F.least(size_a, size_b) >= percent * longer)
-            & (shared >= F.greatest(needed - outside, F.lit(1))))
+            & (shared >= F.greatest(least_overlap(size_a, size_b, percent) - outside, F.lit(1))))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -141,18 +155,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
              .agg(F.min("id").alias("first")).checkpoint())
     stand_in = rows.where("size > 0").join(equal, ["digest", "size"]).select("id", "first")
     sets = rows.join(equal.select(F.col("first").alias("id")), "id", "left_semi").select(
-        "id", "size", "prefix", F.xxhash64("prefix").alias("prefix_key")).dropDuplicates(["id"])
+        "id", "size", "prefix", "rare", F.xxhash64("prefix").alias("prefix_key")).dropDuplicates(["id"])
     groups = sets.groupBy("prefix_key", "size").agg(
         F.min("id").alias("first_of_group")).checkpoint()
     members = (sets.join(groups, ["prefix_key", "size"])
-               .select("id", "size", "prefix", "first_of_group").checkpoint())
+               .select("id", "size", "prefix", "rare", "first_of_group").checkpoint())
 
     within = members.where("id != first_of_group").select(
         F.col("first_of_group").alias("a"), F.col("id").alias("b"))
     entries = members.where("id = first_of_group").select(
-        F.explode("prefix").alias("shingle"), "id", "size")
+        F.explode("prefix").alias("shingle"), "id", "size", "rare")
     shared = (entries.groupBy("shingle").agg(
-        F.min(F.struct("id", "size")).alias("head"), F.count(F.lit(1)).alias("groups"))
+        F.min(F.struct("rare", "id", "size")).alias("head"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("shingle", "head").checkpoint())
     heads = (entries.join(shared, "shingle").where("id != head.id")
              .groupBy(F.col("head").alias("head"), "id", "size").agg(F.count(F.lit(1)).alias("n"))
@@ -164,28 +178,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     # Whoever shares a prefix shingle across components is still to be compared.
     placed = (members.join(joined, "id", "left")
               .select("id", "size", "prefix", F.coalesce("component", "id").alias("component")))
-    places = placed.select(F.explode("prefix").alias("shingle"), "id", "size", "component")
+    places = placed.select(F.posexplode("prefix").alias("at", "shingle"), "id", "size",
+                           "component")
     parts = places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component"))
                                           .alias("main"), F.count(F.lit(1)).alias("components"))
              .where("components > 1").select("shingle", "main").checkpoint())
-    open_places = places.join(mixed, "shingle").checkpoint()
-    a = open_places.where("component != main").select(
-        "shingle", F.col("id").alias("a"), F.col("size").alias("size_a"),
-        F.col("component").alias("component_a"))
-    b = open_places.select("shingle", F.col("id").alias("b"), F.col("size").alias("size_b"),
-                           F.col("component").alias("component_b"), "main")
+    open_places = places.join(mixed, "shingle").select(
+        "shingle", "main", "id", "size", "component",
+        (F.col("size") - F.col("at")).alias("left")).checkpoint()
+    a = open_places.where("component != main").toDF(
+        "shingle", "main_a", "a", "size_a", "component_a", "left_a").drop("main_a")
+    b = open_places.toDF("shingle", "main", "b", "size_b", "component_b", "left_b")
+    # The first shingle that two alike sets share has the rest of their overlap after it.
     # Both outside the main component: such a pair would come twice, so take one order.
     across = (a.join(b, "shingle").where(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                 (F.col("size_a") + F.col("size_b")).alias("sizes"),
-                 F.least("size_a", "size_b").alias("smaller")).agg(F.count(F.lit(1)).alias("n"))
-        .where(enough_in_common(F.col("n"), F.col("smaller"), F.col("sizes") - F.col("smaller"),
-                                percent))
-        .select("a", "b").checkpoint())
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        & (F.least("left_a", "left_b")
+           >= least_overlap(F.col("size_a"), F.col("size_b"), percent)))
+        .select("a", "b").distinct())
+    first = members.select("id", "size", "prefix")
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    across = (across.join(first.toDF("a", "size_a", "prefix_a"), "a")
+              .join(first.toDF("b", "size_b", "prefix_b"), "b")
+              .where(enough_in_common(shared, F.col("size_a"), F.col("size_b"), percent))
+              .select("a", "b").checkpoint())
     more = verified(across, texts, width, percent)
     if not more.isEmpty():
         joined = connected_components(links.union(more))
