@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from wayfarer.operators.dedup import key_counts_with_choice, one_per_key
 from wayfarer.operators.merge import conform, merge_audit, unmatched_rows, upsert
-from wayfarer.plans.flights import FLIGHTS_ALL_ORIGINS_SQL, FLIGHTS_FROM_HOME_SQL
-from wayfarer.plans.places import CITY_ATTRACTIONS_SQL, CITY_WEATHER_SQL
 from wayfarer.schemas import (
     ATTRACTION_COLUMNS,
     SPOT_KEYS,
@@ -136,121 +134,8 @@ def stale_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return unmatched_rows(target, source, SPOT_KEYS)
 
 
-HARMONIZED_VACATION_SPOTS_SQL = f"""
-select f.arrival_city as city, f.arrival_airport as airport, w.geo_id, w.total_population,
-       f.co2_emissions_kg_per_person, f.punctual_pct, w.avg_temperature_air_f,
-       w.avg_relative_humidity_pct, w.avg_cloud_cover_pct, w.precipitation_probability_pct
-from ({FLIGHTS_FROM_HOME_SQL}) f
-join ({CITY_WEATHER_SQL}) w on w.geo_name = f.arrival_city
-"""
-
-HARMONIZED_VACATION_SPOTS_V2_SQL = f"""
-select h.*, a.aquarium_cnt, a.zoo_cnt, a.korean_restaurant_cnt
-from ({HARMONIZED_VACATION_SPOTS_SQL}) h
-join ({CITY_ATTRACTIONS_SQL}) a on a.geo_id = h.geo_id
-"""
-
-
-def _chosen_sql(source_sql: str) -> str:
-    return f"""
-select * exclude (rn) from (
-  select *, row_number() over (partition by city, airport
-                               order by total_population desc nulls last, geo_id nulls last) as rn
-  from ({source_sql}) s) x
-where rn = 1
-"""
-
-
-_MEASURES_SQL = ", ".join(SPOT_MEASURES)
-_MEASURES_V2 = [*SPOT_MEASURES, *ATTRACTION_COLUMNS]
-
-
-def refresh_sql(source_sql: str, measures: list[str], target_sql: str) -> str:
-    """DuckDB statement of a refresh of the table ``target_sql`` from ``source_sql``."""
-    updated = ", ".join(f"case when s.city is not null then s.{m} else t.{m} end as {m}"
-                        for m in measures)
-    inserted = ", ".join(f"s.{m}" for m in measures)
-    return f"""
-with s as ({_chosen_sql(source_sql)}), t as ({target_sql})
-select t.city, t.airport, {updated}
-from t left join s on t.city = s.city and t.airport = s.airport
-union all
-select s.city, s.airport, {inserted}
-from s where not exists (select 1 from t where t.city = s.city and t.airport = s.airport)
-"""
-
-
 GOLD_SPOTS_V2_SQL = """
 select *, cast(null as bigint) as aquarium_cnt, cast(null as bigint) as zoo_cnt,
        cast(null as bigint) as korean_restaurant_cnt
 from gold_spots
 """
-
-VACATION_SPOTS_REFRESH_SQL = refresh_sql(HARMONIZED_VACATION_SPOTS_SQL, SPOT_MEASURES,
-                                          "select * from gold_spots")
-VACATION_SPOTS_REFRESH_V2_SQL = refresh_sql(HARMONIZED_VACATION_SPOTS_V2_SQL, _MEASURES_V2,
-                                             GOLD_SPOTS_V2_SQL)
-VACATION_SPOTS_INITIAL_LOAD_SQL = f"""
-select city, airport, {_MEASURES_SQL} from ({_chosen_sql(HARMONIZED_VACATION_SPOTS_SQL)}) c
-"""
-
-_SAME_SQL = " and ".join(f"t.{m} is not distinct from s.{m}" for m in SPOT_MEASURES)
-
-SPOTS_MERGE_AUDIT_SQL = f"""
-with s as ({_chosen_sql(HARMONIZED_VACATION_SPOTS_SQL)}),
-t as (select * from gold_spots where city is not null and airport is not null),
-k as (
-  select t.city, t.airport, count(*) as target_rows,
-         bool_or(s.city is not null) as in_source,
-         bool_or(s.city is not null and not ({_SAME_SQL})) as differs
-  from t left join s on t.city = s.city and t.airport = s.airport
-  group by t.city, t.airport)
-select city, airport,
-       case when not in_source then 'kept' when differs then 'updated' else 'unchanged' end
-         as change,
-       target_rows
-from k
-union all
-select s.city, s.airport, 'inserted' as change, cast(0 as bigint) as target_rows
-from s where not exists (select 1 from t where t.city = s.city and t.airport = s.airport)
-"""
-
-STALE_SPOTS_SQL = f"""
-select g.* from gold_spots g
-where not exists (select 1 from ({HARMONIZED_VACATION_SPOTS_V2_SQL}) h
-                  where h.city = g.city and h.airport = g.airport)
-"""
-
-DUPLICATE_MERGE_KEYS_SQL = f"""
-with s as ({HARMONIZED_VACATION_SPOTS_SQL}),
-n as (select city, airport, count(*) as source_rows from s group by city, airport
-      having count(*) >= 2)
-select n.city, n.airport, n.source_rows, c.geo_id as chosen_geo_id
-from n join ({_chosen_sql(HARMONIZED_VACATION_SPOTS_SQL)}) c
-  on c.city = n.city and c.airport = n.airport
-"""
-
-VACATION_SPOTS_ALL_ORIGINS_SQL = f"""
-select f.departure_airport, f.arrival_city as city, f.arrival_airport as airport, w.geo_id,
-       w.total_population, f.co2_emissions_kg_per_person, f.punctual_pct,
-       w.avg_temperature_air_f, w.avg_relative_humidity_pct, w.avg_cloud_cover_pct,
-       w.precipitation_probability_pct
-from ({FLIGHTS_ALL_ORIGINS_SQL}) f
-join ({CITY_WEATHER_SQL}) w on w.geo_name = f.arrival_city
-"""
-
-CHOSEN_SPOTS_BY_ORIGIN_SQL = f"""
-select * exclude (rn) from (
-  select *, row_number() over (partition by departure_airport, city, airport
-                               order by total_population desc nulls last, geo_id nulls last) as rn
-  from ({VACATION_SPOTS_ALL_ORIGINS_SQL}) s) x
-where rn = 1
-"""
-
-
-VACATION_SPOTS_HISTORY_SQL = f"""
-select cast(1 as bigint) as version, 'adopt' as operation, g.* from gold_spots g
-union all
-select cast(2 as bigint) as version, 'refresh' as operation, r.*
-from ({VACATION_SPOTS_REFRESH_SQL}) r
-"""

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import json_array_text, json_object
 from wayfarer.operators.lookup import top_k
-from wayfarer.plans.gold import (
-    CHOSEN_SPOTS_BY_ORIGIN_SQL,
-    VACATION_SPOTS_REFRESH_SQL,
-    VACATION_SPOTS_REFRESH_V2_SQL,
-)
 from wayfarer.schemas import SPOT_KEYS, SPOT_MEASURES
 
 MIN_PUNCTUAL_PCT = 50
@@ -19,24 +14,21 @@ MIN_TEMPERATURE_F = 70
 DEFAULT_TOP_K = 10
 
 DEFAULT_INSTRUCTION = (
-    "Below is a JSON list of candidate destinations, each with its CO2 per passenger, "
-    "punctuality and forecast weather. Pick the best city for a summer family vacation and "
-    "say why, describe the place briefly, suggest what to pack for its weather, and sketch a "
-    "day-by-day plan for one week there.\n\n")
+    "Choose one trip from the JSON array after this text. Lower CO2 per passenger, higher "
+    "punctuality and drier weather are better. Begin your answer with the city's name as the "
+    "array spells it. Then explain in three sentences at most how it compares with the next "
+    "best option, using no figures but those given.\n\n")
 
-# Fixed subject and body texts of each notification status; the body of a
-# recommendation is the model's answer.
+# Subject and body of each notification status; the body of a recommendation is the
+# model's answer.
 NOTIFICATION_TEXTS = {
     "no_results": (
-        "Vacation spots refreshed: no destination qualified",
-        "No destination passed the punctuality and temperature filters. "
-        "Consider relaxing the thresholds."),
-    "recommended": (
-        "Vacation spots refreshed: your summer destination is picked",
-        None),
+        "No trip to suggest today",
+        "None of the destinations on file is both warm and reliably served at the moment."),
+    "recommended": ("Today's trip suggestion", None),
     "model_unavailable": (
-        "Vacation spots refreshed: the recommendation model was unavailable",
-        "The completion service could not be reached, so no recommendation was written."),
+        "Today's trip suggestion is missing",
+        "There are suitable destinations, but the language model gave no answer."),
 }
 
 
@@ -184,19 +176,3 @@ limit {DEFAULT_TOP_K}
 
 _SUITABLE_SQL = (f"punctual_pct >= {MIN_PUNCTUAL_PCT} "
                  f"and avg_temperature_air_f >= {MIN_TEMPERATURE_F}")
-
-SUITABLE_SPOTS_AFTER_REFRESH_SQL = f"""
-select * from ({VACATION_SPOTS_REFRESH_SQL}) r where {_SUITABLE_SQL}
-"""
-
-SUITABLE_SPOTS_ATTRACTIONS_SQL = f"""
-select * from ({VACATION_SPOTS_REFRESH_V2_SQL}) r
-where {_SUITABLE_SQL} and korean_restaurant_cnt > 0 and (zoo_cnt > 0 or aquarium_cnt > 0)
-"""
-
-SUITABLE_SPOTS_PER_ORIGIN_SQL = f"""
-select departure_airport, count(*) as candidate_keys,
-       count(case when {_SUITABLE_SQL} then 1 end) as suitable_keys
-from ({CHOSEN_SPOTS_BY_ORIGIN_SQL}) c
-group by departure_airport
-"""
