@@ -145,26 +145,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     null; rows with a null id are grouped with nothing, and rows that repeat an id
     share its component. Other columns are left out.
     """
-    folder = job_folder(docs.sparkSession, "near-duplicates")
+    spark = docs.sparkSession
+    folder = job_folder(spark, "near-duplicates")
     texts = _texts(docs, id_col, text_col)
-    prefixes(texts, width, percent, frequent_shingles(texts, width)).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
+    (prefixes(texts, width, percent, frequent_shingles(texts, width))
+     .write.parquet(f"{folder}/prefixes"))
+    rows = spark.read.parquet(f"{folder}/prefixes")
 
     # Equal sets count once; the smallest id stands for them.
-    equal = (rows.where("size > 0 and id is not null").groupBy("digest", "size")
-             .agg(F.min("id").alias("first")).checkpoint())
-    stand_in = rows.where("size > 0").join(equal, ["digest", "size"]).select("id", "first")
-    sets = rows.join(equal.select(F.col("first").alias("id")), "id", "left_semi").select(
-        "id", "size", "prefix", "rare", F.xxhash64("prefix").alias("prefix_key")).dropDuplicates(["id"])
+    slim = rows.where("size > 0 and id is not null").select(
+        "id", "size", "digest", "rare", F.xxhash64("prefix").alias("prefix_key"))
+    equal = (slim.groupBy("digest", "size").agg(
+        F.min(F.struct("id", "prefix_key", "rare")).alias("first")).checkpoint())
+    stand_in = slim.join(equal, ["digest", "size"]).select("id", F.col("first.id").alias("first"))
+    sets = equal.select("first.*", "size").dropDuplicates(["id"])
     groups = sets.groupBy("prefix_key", "size").agg(
         F.min("id").alias("first_of_group")).checkpoint()
-    members = (sets.join(groups, ["prefix_key", "size"])
-               .select("id", "size", "prefix", "rare", "first_of_group").checkpoint())
+    members = measured_broadcast(sets.join(groups, ["prefix_key", "size"])
+                                 .select("id", "size", "rare", "first_of_group"))
+
+    # Most shingles are in one prefix only; the others are kept with their place in it.
+    places = rows.select("id", "prefix").join(members, "id").select(
+        F.posexplode("prefix").alias("at", "shingle"), "id", "size", "rare", "first_of_group")
+    (places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+     .write.parquet(f"{folder}/common"))
+    (places.join(spark.read.parquet(f"{folder}/common"), "shingle", "left_semi")
+     .write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
 
     within = members.where("id != first_of_group").select(
         F.col("first_of_group").alias("a"), F.col("id").alias("b"))
-    entries = members.where("id = first_of_group").select(
-        F.explode("prefix").alias("shingle"), "id", "size", "rare")
+    entries = places.where("id = first_of_group").select("shingle", "id", "size", "rare")
     shared = (entries.groupBy("shingle").agg(
         F.min(F.struct("rare", "id", "size")).alias("head"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("shingle", "head").checkpoint())
@@ -176,10 +187,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     joined = connected_components(links)
 
     # Whoever shares a prefix shingle across components is still to be compared.
-    placed = (members.join(joined, "id", "left")
-              .select("id", "size", "prefix", F.coalesce("component", "id").alias("component")))
-    places = placed.select(F.posexplode("prefix").alias("at", "shingle"), "id", "size",
-                           "component")
+    places = places.join(joined, "id", "left").select(
+        "shingle", "at", "id", "size", F.coalesce("component", "id").alias("component"))
     parts = places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component"))
                                           .alias("main"), F.count(F.lit(1)).alias("components"))
@@ -198,8 +207,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & (F.least("left_a", "left_b")
            >= least_overlap(F.col("size_a"), F.col("size_b"), percent)))
-        .select("a", "b").distinct())
-    first = members.select("id", "size", "prefix")
+        .select("a", "b").distinct().checkpoint())
+    compared = across.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    first = (rows.join(measured_broadcast(compared), "id").select("id", "size", "prefix")
+             .checkpoint())
     shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
     across = (across.join(first.toDF("a", "size_a", "prefix_a"), "a")
               .join(first.toDF("b", "size_b", "prefix_b"), "b")
