@@ -30,17 +30,19 @@ def share_pct(condition: Column) -> Column:
 
 def truncated_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, both truncated to the second first,
-    so 00:00:00.9 to 00:00:01.1 counts one second boundary."""
-    return F.timestamp_diff(
-        "SECOND",
-        F.date_trunc("second", col(start)),
-        F.date_trunc("second", col(end)),
-    ).cast("bigint")
+    so 00:00:00.9 to 00:00:01.1 counts one second boundary. The times have no zone, so
+    a clock change in the session's zone doesn't matter."""
+    def seconds(time: Column) -> Column:
+        since = time.cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.floor(since.cast("interval second").cast("decimal(24,6)"))
+
+    return (seconds(col(end)) - seconds(col(start))).cast("bigint")
 
 
 def json_object(columns: list[str]) -> Column:
     """A JSON object text of ``columns`` with lower-case keys; null fields are omitted."""
-    return F.to_json(F.struct(*[F.col(c).alias(c.lower()) for c in columns]))
+    return F.to_json(F.struct(*[F.col(c).alias(c.lower()) for c in columns]),
+                     {"ignoreNullFields": "true"})
 
 
 def json_array_text(objects: Column) -> Column:

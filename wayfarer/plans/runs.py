@@ -13,7 +13,9 @@ SCHEDULED = "SCHEDULED"
 
 
 def _as_of(as_of: dt.datetime | None):
-    return F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    """``as_of`` as written, whatever the time zone of the process or the session."""
+    return (F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz") if as_of is not None
+            else F.localtimestamp())
 
 
 def recent_runs(run_log: DataFrame, as_of: dt.datetime | None = None, days: int = 1,

@@ -52,7 +52,7 @@ class RunLog:
         row = (self._next_id, name, self.database_name, self.schema_name, state, scheduled,
                started, completed,
                None if error is None else type(error).__name__,
-               None if error is None else str(error)[:4000], attempt)
+               None if error is None else str(error), attempt)
         (self.spark.createDataFrame([row], SOURCE_DDL["run_log"])
          .coalesce(1).write.mode("append").parquet(self.location))
 
