@@ -86,8 +86,9 @@ def train(spark: SparkSession, plain: DataFrame) -> LogisticRegressionModel:
     other = literal_table(spark, [(0.0, text) for text in UNLIKE], "label", "passage")
     rows = notices.union(other).union(
         plain.where("not held_out").select(F.lit(0.0).alias("label"), "passage"))
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(
-        features(rows).select("label", "features").checkpoint())
+    # Each iteration is a job over these few thousand rows, so few partitions hold them.
+    taught = features(rows).select("label", "features").repartition(4).checkpoint()
+    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(taught)
 
 
 def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001,
