@@ -1,7 +1,7 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
-A multinomial logistic regression over word and word-pair features names the licence
-family of each paragraph, or none. It learns from notices put together from the
+A multinomial logistic regression over the words and word pairs that notices are made of
+names the licence family of each paragraph, or none. It learns from notices put together from the
 wordings below, and from paragraphs of the corpus at hand that don't speak of licences.
 The second half of those paragraphs sets how sure the model must be: hardly any of them
 may pass for a notice. A notice must also hold most word pairs of one of its family's
@@ -12,8 +12,9 @@ Everything runs in the JVM, as DataFrame functions and Spark ML transformers.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,11 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), lines).where("trim(passage) != ''")
 
 
-def features(rows: DataFrame) -> DataFrame:
-    """Add ``pairs`` of neighbouring words and the hashed ``features`` of ``passage``."""
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``pairs`` of neighbouring words of ``passage``, and ``terms``: its words and pairs."""
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(
         rows.withColumn("words", words(F.col("passage"))))
-    return HashingTF(numFeatures=1 << 16, binary=True, inputCol="terms", outputCol="features") \
-        .transform(pairs.withColumn("terms", F.concat("words", "pairs"))).drop("words", "terms")
+    return pairs.withColumn("terms", F.concat("words", "pairs")).drop("words")
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], *columns: str) -> DataFrame:
@@ -77,18 +77,27 @@ def background(docs: DataFrame, id_col: str, text_col: str, texts: int) -> DataF
         "passage", (F.pmod(F.xxhash64("passage"), F.lit(2)) == 0).alias("held_out"))
 
 
-def train(spark: SparkSession, plain: DataFrame) -> LogisticRegressionModel:
-    """Fit the model; class 0 is no notice, then the families in the order of NAMES."""
+def train(spark: SparkSession, plain: DataFrame) -> PipelineModel:
+    """Fit the model; class 0 is no notice, then the families in the order of NAMES.
+
+    Its features are the terms of the wordings in this module. Other terms can't speak
+    for any family, so a paragraph without known terms is no notice.
+    """
     notices = literal_table(spark, [
         (float(i + 1), f"{lead} {name}".strip() + ".")
         for i, names in enumerate(NAMES.values()) for name in names for lead in LEADS],
         "label", "passage")
     other = literal_table(spark, [(0.0, text) for text in UNLIKE], "label", "passage")
-    rows = notices.union(other).union(
+    wordings = notices.union(other)
+    vectors = CountVectorizer(binary=True, inputCol="terms", outputCol="features").fit(
+        with_terms(wordings))
+    rows = wordings.union(
         plain.where("not held_out").select(F.lit(0.0).alias("label"), "passage"))
     # Each iteration is a job over these few thousand rows, so few partitions hold them.
-    taught = features(rows).select("label", "features").repartition(4).checkpoint()
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(taught)
+    taught = (vectors.transform(with_terms(rows)).select("label", "features").repartition(4)
+              .checkpoint())
+    return PipelineModel([vectors, LogisticRegression(
+        family="multinomial", regParam=1e-3, maxIter=40).fit(taught)])
 
 
 def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001,
@@ -110,7 +119,7 @@ def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001
 
     def judged(rows: DataFrame) -> DataFrame:
         chances = vector_to_array("probability")
-        return (model.transform(features(rows)).withColumn("chances", chances)
+        return (model.transform(with_terms(rows)).withColumn("chances", chances)
                 .withColumn("known", 1 - F.get("chances", F.lit(0))))
 
     usual = judged(plain.where("held_out")).agg(
