@@ -1,8 +1,8 @@
 """Exact top-k search by inner product with two cover trees.
 
 Queries and candidates each form a tree: a node is a ball around one of its vectors
-that covers all below it, and its children have half the radius. Both trees are
-descended together. For a pair of nodes, the inner product of the centres and the two
+that covers all below it, and its children have half the radius. Vectors that lie too far
+apart for such balls stay with the node itself. Both trees are descended together. For a pair of nodes, the inner product of the centres and the two
 radii bound every product between them; if that is below the worst k-th score found so
 far among the node's queries, the pair is skipped with all that lies below it.
 
@@ -21,19 +21,31 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import shared_folder
 
-LEAF = 48
+LEAF = 512  # vectors scored at once, at most
+CENTRES = 32  # tried per node
+FEWEST = 32  # vectors that a ball of its own is worth
 
 
 class Node(NamedTuple):
-    """The vectors ``first`` to ``last`` - 1 of a tree's order, all within ``radius``."""
+    """The vectors ``first`` to ``last`` - 1 of a tree's order, all within ``radius``.
+
+    Those from ``own`` on are in none of the children.
+    """
 
     first: int
+    own: int
     last: int
     centre: np.ndarray
     length: float
     radius: float
     children: list[Node]
 
+    def parts(self) -> list[Node]:
+        """The children, and the node's own vectors in leaves."""
+        return self.children + [
+            self._replace(first=at, own=at, last=min(at + LEAF, self.last), children=[])
+            for at in range(self.own, self.last, LEAF)]
+
 
 def cover_tree(points: np.ndarray) -> tuple[np.ndarray, Node]:
     """An order of the rows of ``points``, and the root of a tree over that order."""
@@ -43,17 +55,19 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, Node]:
         """The node around ``rows[0]``; ``distances`` are the rows' from it."""
         centre, radius = points[rows[0]], float(distances.max())
         children: list[Node] = []
-        if len(rows) <= LEAF or radius == 0:
-            order.append(rows)
-        else:
-            at = first
-            while len(rows):  # each child covers what is left within half the radius
-                distances = np.linalg.norm(points[rows] - points[rows[0]], axis=1)
+        own = first
+        if len(rows) > LEAF and radius:
+            for row in rows[::-(-len(rows) // CENTRES)]:
+                # Each child covers what is left within half the radius.
+                distances = np.linalg.norm(points[rows] - points[row], axis=1)
                 near = distances <= radius / 2
-                children.append(grow(rows[near], distances[near], at))
-                rows, at = rows[~near], children[-1].last
-        last = children[-1].last if children else first + len(rows)
-        return Node(first, last, centre, float(np.linalg.norm(centre)), radius, children)
+                if near.sum() >= FEWEST and distances.min() == 0:  # else it is covered already
+                    inside = np.argsort(distances[near], kind="stable")  # the centre comes first
+                    children.append(grow(rows[near][inside], distances[near][inside], own))
+                    rows, own = rows[~near], children[-1].last
+        order.append(rows)
+        return Node(first, own, own + len(rows), centre, float(np.linalg.norm(centre)), radius,
+                    children)
 
     root = grow(np.arange(len(points)), np.linalg.norm(points - points[0], axis=1), 0)
     return np.concatenate(order), root
@@ -83,19 +97,20 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         worst = best[q.first:q.last, 0].min()
         if worst != none and bound + 1e-3 < worst // span:
             continue
-        if not q.children and not c.children:
+        q_size, c_size = q.last - q.first, c.last - c.first
+        if max(q_size, c_size) <= LEAF:
             scores = (queries[q.first:q.last] @ vectors[c.first:c.last].T).astype(np.int64)
             keys = scores * span + rank[c.first:c.last]
             keys[query_ids[q.first:q.last, None] == ids[None, c.first:c.last]] = none
             both = np.concatenate([best[q.first:q.last], keys], axis=1)
             best[q.first:q.last] = np.sort(np.partition(both, -k, axis=1)[:, -k:], axis=1)
-        elif c.children and (not q.children or c.radius >= q.radius):
-            # The most promising child is searched first: it is pushed last.
-            children = sorted(c.children, key=lambda n: float(q.centre @ n.centre)
-                              + n.radius * q.length)
-            stack += [(q, child) for child in children]
+        elif c_size > LEAF and (q_size <= LEAF or c.radius >= q.radius):
+            # The most promising part is searched first: it is pushed last.
+            parts = sorted(c.parts(), key=lambda n: float(q.centre @ n.centre)
+                           + n.radius * q.length)
+            stack += [(q, part) for part in parts]
         else:
-            stack += [(child, c) for child in q.children]
+            stack += [(part, c) for part in q.parts()]
     row, column = np.nonzero(best != none)
     keys = best[row, column]
     by_rank = np.empty(span, ids.dtype)
