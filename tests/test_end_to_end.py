@@ -64,3 +64,25 @@ def test_refresh_evolve_refresh_and_notify(spark):
             assert row.body.startswith("Visit ")
     assert [r.operation for r in table.history().orderBy("version").collect()] == [
         "adopt", "refresh", "evolve", "refresh"]
+
+
+def test_scheduled_runs_build_on_the_run_before(spark):
+    source_dir = data_dir("sf0.001")
+    location, workspace = job_folder(spark, "lasting_spots"), job_folder(spark, "lasting_run")
+    prompts = f"{workspace}/completions"
+
+    def run(job, key):
+        return job(spark, source_dir, "me@example.com", stand_in_model, key, location=location,
+                   workspace=workspace).count()
+
+    for key in ("day-1", "day-1", "day-2"):  # the second run repeats the first
+        assert run(jobs.daily_task_graph, key) == 1
+    assert run(jobs.daily_task_graph_v2, "day-3") == 1
+
+    table = VersionedTable(spark, location)
+    assert [r.operation for r in table.history().orderBy("version").collect()] == [
+        "adopt", "refresh", "refresh", "refresh", "evolve", "refresh"]
+    assert set(ATTRACTION_COLUMNS) <= set(table.read().columns)
+    outbox = VersionedTable(spark, f"{workspace}/outbox").read()
+    assert sorted(r.run_key for r in outbox.collect()) == ["day-1", "day-2", "day-3"]
+    assert VersionedTable(spark, f"{prompts}/day-1").history().count() == 1  # asked once

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_home_config_malformed_fails(spark, content):
         home_config(stage(spark, {MAIN_HOME_PATH: content})).collect()
 
 
+# Made up for the test: files that go on after their first value.
+@pytest.mark.parametrize("path, content", [
+    (MAIN_HOME_PATH, '{"airport": "X"} oops }'), (MAIN_HOME_PATH, '{"airport": "X"} {"a": 1}'),
+    (MAIN_HOME_PATH, '{"airport": "X"}, {"a": 1}'), (MAIN_HOME_PATH, '{"airport": "X"}} {}'),
+    (MAIN_AIRPORT_LIST_PATH, '[["A"]] [["B"]]'), (MAIN_AIRPORT_LIST_PATH, '[["A"]], [["B"]]'),
+    (MAIN_AIRPORT_LIST_PATH, '[["A"]] oops ]')])
+def test_text_after_the_first_value_fails(spark, path, content):
+    read = home_config if path == MAIN_HOME_PATH else airport_directory
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD|not one JSON"):
+        read(stage(spark, {path: content})).collect()
+
+
 def test_home_airport_needs_the_field(spark):
     with pytest.raises(ValueError):
         home_airport(stage(spark, {MAIN_HOME_PATH: '{"city": "Nowhere"}'}))

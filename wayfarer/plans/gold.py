@@ -110,23 +110,11 @@ def evolve_table(table: VersionedTable, ddl: str = SPOTS_V2_DDL) -> DataFrame:
     return table.evolve_schema(schema)
 
 
-def table_history(table: VersionedTable) -> DataFrame:
-    """Every committed version of ``table`` as rows ``(version, operation, *columns)``,
-    older versions read under the newest schema (columns they lack are null)."""
-    schema = table.schema()
-    commits = table.history().select("version", "operation").orderBy("version").collect()
-    versions = [conform(table.read(c.version), schema).select(
-        F.lit(c.version).cast("bigint").alias("version"),
-        F.lit(c.operation).alias("operation"), *schema.fieldNames()) for c in commits]
-    out = versions[0]
-    for later in versions[1:]:
-        out = out.unionByName(later)
-    return out
-
-
 def audit(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per non-null key: inserted, updated, unchanged or kept, and its target rows."""
-    return merge_audit(target, chosen_source_rows(source), SPOT_KEYS, SPOT_MEASURES)
+    shared_folder(source.sparkSession)
+    chosen = chosen_source_rows(source).checkpoint()  # used twice, computed once
+    return merge_audit(target, chosen, SPOT_KEYS, SPOT_MEASURES)
 
 
 def stale_rows(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -258,32 +258,34 @@ def harmonized_vacation_spots_v2(spark: SparkSession, source_dir: str) -> DataFr
     return _source_v2(_tables(spark, source_dir))
 
 
-def _existing_spots(spark: SparkSession, source_dir: str, name: str) -> VersionedTable:
-    """A new versioned table whose first version is the stored destination table
-    (registered in place, not copied)."""
-    scan(spark, source_dir, "gold_spots")
-    table = VersionedTable(spark, job_folder(spark, name))
-    table.adopt(table_path(source_dir, "gold_spots"), struct(SPOTS_V1_DDL))
-    return table
+def _existing_spots(spark: SparkSession, source_dir: str,
+                    location: str | None = None) -> VersionedTable:
+    """The destination table at ``location``, or a new one for this run.
 
+    Where none exists yet, the stored destination table becomes its first version
+    (registered in place, not copied).
+    """
+    table = VersionedTable(spark, location or job_folder(spark, "vacation_spots"))
+    if not table.exists():
+        scan(spark, source_dir, "gold_spots")
+        table.adopt(table_path(source_dir, "gold_spots"), struct(SPOTS_V1_DDL))
+    return table
 
-def vacation_spots_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The destination table after one refresh from the merge source."""
-    table = _existing_spots(spark, source_dir, "vacation_spots")
-    return gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
 
+def vacation_spots_refresh(spark: SparkSession, source_dir: str,
+                           location: str | None = None) -> DataFrame:
+    """The destination table at ``location`` after one refresh from the merge source.
 
-def vacation_spots_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The destination table at each committed version of one refresh: the stored
-    table as adopted, then the refreshed table, each tagged with its version."""
-    table = _existing_spots(spark, source_dir, "vacation_spots")
-    gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
-    return gold.table_history(table)
+    The next refresh of the same ``location`` builds on this one.
+    """
+    table = _existing_spots(spark, source_dir, location)
+    return gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
 
 
-def vacation_spots_refresh_v2(spark: SparkSession, source_dir: str) -> DataFrame:
+def vacation_spots_refresh_v2(spark: SparkSession, source_dir: str,
+                              location: str | None = None) -> DataFrame:
     """The destination table evolved to the second schema and refreshed with attraction counts."""
-    table = _existing_spots(spark, source_dir, "vacation_spots")
+    table = _existing_spots(spark, source_dir, location)
     gold.evolve_table(table, SPOTS_V2_DDL)
     return gold.refresh_table(table, _source_v2(_tables(spark, source_dir)), SPOTS_V2_DDL)
 
@@ -296,7 +298,7 @@ def vacation_spots_initial_load(spark: SparkSession, source_dir: str) -> DataFra
 
 def gold_schema_evolve(spark: SparkSession, source_dir: str) -> DataFrame:
     """The destination table with the attraction count columns appended."""
-    table = _existing_spots(spark, source_dir, "vacation_spots")
+    table = _existing_spots(spark, source_dir)
     return gold.evolve_table(table, SPOTS_V2_DDL)
 
 
@@ -388,22 +390,42 @@ def batch_completion(spark: SparkSession, source_dir: str,
 
 def notification_outbox(spark: SparkSession, source_dir: str, recipient: str | None = None,
                         service: Callable[[str], str] | None = None,
-                        run_key: str | None = None) -> DataFrame:
-    """The notification row for the current table, appended once to a fresh outbox."""
-    workspace = job_folder(spark, "notify")
+                        run_key: str | None = None, workspace: str | None = None) -> DataFrame:
+    """The notification row for the current table, appended once to the outbox.
+
+    The outbox and the model's answers are kept in ``workspace``, by default a new
+    folder. A run that is repeated there with its ``run_key`` asks the model no second
+    time and leaves one row.
+    """
     run_key = run_key or dt.date.today().isoformat()
-    return tasks.notify(_tables(spark, source_dir).gold_spots, workspace, run_key,
-                        recipient, service)
+    return tasks.notify(_tables(spark, source_dir).gold_spots,
+                        workspace or job_folder(spark, "notify"), run_key, recipient, service)
 
 
 def daily_task_graph(spark: SparkSession, source_dir: str, recipient: str | None = None,
                      service: Callable[[str], str] | None = None,
-                     run_key: str | None = None) -> DataFrame:
-    """Refresh the destination table, then notify; returns the notification row."""
-    table = _existing_spots(spark, source_dir, "vacation_spots")
-    workspace = job_folder(spark, "daily_run")
-    return tasks.run_daily_graph(table, _source_v1(_tables(spark, source_dir)), workspace,
-                                 recipient, service, run_key)
+                     run_key: str | None = None, location: str | None = None,
+                     workspace: str | None = None) -> DataFrame:
+    """Refresh the destination table, then notify; returns the notification row.
+
+    Give every day's run the same ``location`` for the table and ``workspace`` for run
+    log, answers and outbox, so that it builds on the run before.
+    """
+    table = _existing_spots(spark, source_dir, location)
+    return tasks.run_daily_graph(table, _source_v1(_tables(spark, source_dir)),
+                                 workspace or job_folder(spark, "daily_run"), recipient, service,
+                                 run_key)
+
+
+def daily_task_graph_v2(spark: SparkSession, source_dir: str, recipient: str | None = None,
+                        service: Callable[[str], str] | None = None,
+                        run_key: str | None = None, location: str | None = None,
+                        workspace: str | None = None) -> DataFrame:
+    """The daily run with attraction counts: only spots with attractions are recommended."""
+    table = _existing_spots(spark, source_dir, location)
+    return tasks.run_daily_graph(table, _source_v2(_tables(spark, source_dir)),
+                                 workspace or job_folder(spark, "daily_run"), recipient, service,
+                                 run_key, SPOTS_V2_DDL, recommend.suitable_spots_with_attractions)
 
 
 # --- run log ---------------------------------------------------------------

@@ -25,10 +25,16 @@ def staged_file(stage: DataFrame, path: str) -> DataFrame:
 
 def failing_parse(content: Column, ddl: str, shape: str, opener: str,
                    closer: str) -> Column:
-    """Parse JSON text under ``ddl``; malformed text or the wrong top-level shape fails the job."""
-    parsed = F.from_json(content, ddl, {"mode": "FAILFAST"})
+    """Parse JSON text under ``ddl``; malformed text or the wrong top-level shape fails the job.
+
+    The parser stops after one value. Wrapped in an object that goes on with a second
+    field, the text must be that one value and nothing more for the field to be found.
+    """
+    kind = ddl if ddl.startswith("array<") else f"struct<{ddl}>"
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), content, F.lit(',"whole":true}')),
+                          f"value {kind}, whole boolean", {"mode": "FAILFAST"})
     shaped = F.regexp_like(content, F.lit(rf"^\s*\{opener}[\s\S]*\{closer}\s*$"))
-    return F.when(shaped, parsed).otherwise(
+    return F.when(shaped & wrapped["whole"], wrapped["value"]).otherwise(
         F.raise_error(F.lit(f"staged file is not {shape}")))
 
 
