@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from wayfarer.plans import flights, places, runs
+from wayfarer.schemas import struct
 from wayfarer.session import job_folder
 from wayfarer.sources.tables import scan
-from wayfarer.streaming.running import run_stream
+from wayfarer.streaming.running import RunningResult, run_stream
 
 CASES = {
     "punctuality": ("flight_status", "ingested_at", flights.flight_punctuality),
@@ -38,9 +39,25 @@ def test_stream_resumes_from_kept_progress(spark, stream):
     # Later files land; a new query on the same workspace resumes where the first stopped.
     for part in slices[1:]:
         part.coalesce(1).write.mode("append").parquet(landing)
-    final = run_stream(spark, stream, landing, workspace, max_files_per_trigger=1)
+    final = run_stream(spark, stream, landing, workspace, max_files_per_trigger=1,
+                       compact_every=2)
     expected = batch(rows)
     assert_same_rows(final, expected.columns, [tuple(r) for r in expected.collect()])
     # Running again with nothing new changes nothing.
     again = run_stream(spark, stream, landing, workspace)
     assert_same_rows(again, expected.columns, [tuple(r) for r in expected.collect()])
+
+
+def test_batches_write_only_what_they_change(spark):
+    schema = struct("name string, n bigint")
+    result = RunningResult(spark, job_folder(spark, "running_result"), schema, ["name"],
+                           compact_every=3)
+    assert result.read().collect() == []
+    batches = [[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [], [(None, 5)]]
+    for batch_id, rows in enumerate(batches):
+        result.append(spark.createDataFrame(rows, schema), batch_id)
+    result.append(spark.createDataFrame(batches[-1], schema), len(batches) - 1)  # replayed
+    assert_same_rows(result.read(), ["name", "n"], [("a", 2), ("b", 1), (None, 5)])
+    written = spark.read.parquet(result.changes_path).groupBy("batch_id").count()
+    assert sorted(map(tuple, written.collect())) == [(0, 2), (1, 1), (2, 1), (4, 2)]
+    assert result.base.history().count() == 1
