@@ -79,6 +79,16 @@ def test_the_mix_repeats_whole_rows(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_each_mixed_by_their_own_count(spark):
+    # Each text has its own length, so it tells which row was taken how often.
+    rows = [(None if i % 2 else 7, " ".join(["word"] * (i + 1)), "aab"[i % 3]) for i in range(60)]
+    docs = corpus(spark, rows)
+    expected = {r["size"]: r.copies for r in mixing.mix(docs).collect() if r.copies}
+    found = mixing.mixed(docs).groupBy(F.size(F.split("text", " ")).alias("words")).count()
+    assert {r.words: r["count"] for r in found.collect()} == expected
+    assert 0 < len(expected) < 60
+
+
 TEXTS = ["a b", "ab", " a\tb ", "ba", None, "", "\n", "A b", "a b", "\xa0ab", "x" * 50_000,
          "x" * 50_000 + " "]
 

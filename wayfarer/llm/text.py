@@ -7,12 +7,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayfarer.session import job_folder
 
 # Unicode White_Space, as a regular-expression class body. Python's own \s adds
 # the separators U+001C to U+001F, which tokenizers treat as symbols.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The six ASCII characters that separate words or are ignored when texts are compared.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+ROW_KEY = "wayfarer_row_key"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,6 +24,17 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in ROW_KEY that no two rows share.
+
+    The rows are written once with their keys, since numbers given while reading can
+    change from one reading to the next.
+    """
+    path = job_folder(docs.sparkSession, "keyed-rows")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.
