@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame. Its result is
-written before the next stage reads it, so a stage that fails is repeated alone.
+written before the next stage reads it, so a stage that fails is repeated alone. The
+first stage numbers the rows; up to the mix, which repeats rows, the numbers tell them apart.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.llm import byte_bpe, exact_dedup, jaccard_join, mixing, quality
 from wayfarer.llm.jobs import tokenizer_file
-from wayfarer.llm.text import table
+from wayfarer.llm.text import table, with_row_keys
 from wayfarer.session import job_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the classifier, taught by ``labels``, predicts to be good."""
-    return quality.accepted(docs, table(spark, source_dir, "labels"))
+    return quality.accepted(with_row_keys(docs), table(spark, source_dir, "labels"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -77,8 +77,9 @@ def test_odd_tables(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in rows) == [
         ("1", "1"), ("1", "1"), ("2", "1"), ("None", "None")]
     kept = jaccard_join.one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == [
-        "1", "1", "None"]
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [None]
+    repeated = jaccard_join.one_of_each(docs.where("doc_id is not null"))
+    assert [r.doc_id for r in repeated.collect()] == [1]
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 

@@ -118,6 +118,11 @@ def test_dedup_with_null_ids_and_no_rows(spark):
     assert exact_dedup.deduplicate(docs.limit(0)).count() == 0
 
 
+def test_of_fully_repeated_rows_one_stays(spark):
+    docs = corpus(spark, [(1, "a", "s"), (None, "a", "s"), (None, "b", "s"), (2, "c", "s")] * 2)
+    assert sorted(r.text for r in exact_dedup.deduplicated(docs).collect()) == ["a", "b", "c"]
+
+
 def labelled(spark):
     """Made-up good prose and shouted junk, with a label for each."""
     draw = random.Random(2)
@@ -145,6 +150,14 @@ def test_quality_on_held_out_rows(spark):
     assert len(held) > 50 and right >= 0.98 * len(held)
 
 
+def test_an_accepted_row_brings_back_no_other_row_of_its_id(spark):
+    docs, labels = labelled(spark)
+    texts = [docs.where(f"doc_id = {i}").first().text for i in (0, 1)]
+    odd = corpus(spark, [(i, text, "odd") for i in (None, 900) for text in texts])
+    kept = quality.accepted(docs.union(odd), labels).where("source = 'odd'").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("900", texts[0]), ("None", texts[0])]
+
+
 def test_quality_ignores_labels_of_the_held_out_fold(spark):
     docs, labels = labelled(spark)
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

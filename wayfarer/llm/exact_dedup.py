@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import ASCII_SPACE, with_ids
+from wayfarer.llm.text import ASCII_SPACE, ROW_KEY, keyed_id, with_ids, with_row_keys
 from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
@@ -123,6 +123,8 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def deduplicated(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    rows = deduplicate(docs, id_col=id_col, **options)
-    return with_ids(docs, rows.where("kept").select(id_col), id_col)
+    """The rows of ``docs`` that stay, with all their columns: one of each set of equal texts."""
+    columns = docs.columns
+    docs = with_row_keys(docs)
+    rows = deduplicate(docs.withColumn(id_col, keyed_id(id_col)), id_col=id_col, **options)
+    return with_ids(docs, rows.where("kept").select(F.col(id_col)["key"]), ROW_KEY).select(*columns)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.shingles import shingle_set
-from wayfarer.llm.text import slices, with_ids
+from wayfarer.llm.text import ROW_KEY, keyed_id, slices, with_ids, with_row_keys
 from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
@@ -228,7 +228,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate group, with all columns."""
-    rows = near_duplicates(docs, id_col=id_col, **options)
-    first = F.col("component_id").eqNullSafe(F.col(id_col))
-    return with_ids(docs, rows.where(first).select(id_col), id_col)
+    """One row of each near-duplicate group, with all columns: that of the smallest id.
+
+    Null is the smallest. Rows that share an id, or have none, are separate documents.
+    """
+    columns = docs.columns
+    docs = with_row_keys(docs)
+    groups = near_duplicates(docs, id_col=ROW_KEY, **options).select(ROW_KEY, "component_id")
+    first = (docs.select(ROW_KEY, keyed_id(id_col).alias("row")).join(groups, ROW_KEY)
+             .groupBy("component_id").agg(F.min("row").alias("row")))
+    return with_ids(docs, first.select("row.key"), ROW_KEY).select(*columns)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import ROW_KEY, with_row_keys
+from wayfarer.llm.text import ROW_KEY, keyed_id, with_row_keys
 from wayfarer.session import shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,13 +112,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as often as ``mix`` takes it.
 
-    All columns stay. Rows that share an id, or have none, each follow their own count.
+    All columns stay, except row keys, which no longer tell rows apart. Rows that share
+    an id, or have none, each follow their own count.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != ROW_KEY]
     docs = with_row_keys(docs)
-    # The key after the id tells apart rows that share it, and leaves the order of the others.
-    rows = docs.withColumn(id_col, F.struct(F.col(id_col).alias("id"), F.col(ROW_KEY).alias("key")))
-    taken = mix(rows, id_col=id_col, **options).where("copies > 0").select(
+    taken = mix(docs.withColumn(id_col, keyed_id(id_col)), id_col=id_col, **options).where("copies > 0").select(
         F.col(id_col)["key"].alias("taken_key"), F.col("copies").alias("taken_copies"))
     return (docs.join(taken, docs[ROW_KEY] == taken["taken_key"])
             .select(*[docs[c] for c in columns],

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import slices, with_ids
+from wayfarer.llm.text import ROW_KEY, slices, with_ids, with_row_keys
 from wayfarer.session import shared_folder
 
 # What a byte can be; anything from 0x80 on is part of a longer character.
@@ -57,18 +57,21 @@ def statistics(text: str) -> list[float]:
             np.log((len(set(lines)) + 1.0) / (len(lines) + 1.0))]
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``features`` of every whole text; a null text counts as empty."""
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+            key_col: str | None = None) -> DataFrame:
+    """``id``, ``key`` and ``features`` of every whole text; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             yield pa.RecordBatch.from_pydict({
-                "id": part.column("id"),
+                "id": part.column("id"), "key": part.column("key"),
                 "features": pa.array([statistics(t or "") for t in
                                       part.column("text").to_pylist()], pa.list_(pa.float64()))})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    key = F.col(key_col) if key_col else F.lit(0)
+    rows = docs.select(F.col(id_col).alias("id"), key.cast("long").alias("key"),
+                       F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, features array<double>")
+    return rows.mapInArrow(run, f"id {kind}, key long, features array<double>")
 
 
 class Normal(NamedTuple):
@@ -132,7 +135,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.2) -> Discriminant:
 
 def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int = 4,
           held_out_fold: int = 2, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality") -> DataFrame:
+          label_col: str = "quality", key_col: str | None = None) -> DataFrame:
     """Score every whole text by a model that learns from ``labels``.
 
     Returns ``id_col``, ``held_out``, ``score`` (0 to 1, the probability of label 1)
@@ -140,11 +143,12 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int
     decimal text modulo ``folds``; labels of ``held_out_fold`` are not learned from.
     Only the text enters a score. Null and empty texts are scored like others. Rows
     without an id aren't learned from. With labels of one class, every score is that
-    class; without labels, 0.5. Repeated rows stay; other columns are left out.
+    class; without labels, 0.5. Repeated rows stay; other columns are left out, except
+    ``key_col``, an integer that tells rows apart, if it is given.
     """
     shared_folder(docs.sparkSession)  # the folder that checkpoint() writes to
     fold = F.crc32(F.col("id").cast("string").cast("binary")) % folds
-    rows = (measure(docs, id_col, text_col)
+    rows = (measure(docs, id_col, text_col, key_col)
             .withColumn("held_out", F.coalesce(fold == held_out_fold, F.lit(False))).checkpoint())
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good"))
     model = fit(rows.where("not held_out").join(known, "id"))
@@ -153,15 +157,18 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int
         for frame in frames:
             if len(frame):
                 frame["score"] = model.score(np.stack(frame["features"]))
-                yield frame[["id", "held_out", "score"]]
+                yield frame[["id", "key", "held_out", "score"]]
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInPandas(run, f"id {kind}, held_out boolean, score double")
-    return scored.select(F.col("id").alias(id_col), "held_out", "score",
+    scored = rows.mapInPandas(run, f"id {kind}, key long, held_out boolean, score double")
+    keys = [F.col("key").alias(key_col)] if key_col else []
+    return scored.select(F.col("id").alias(id_col), *keys, "held_out", "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def accepted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` whose texts are predicted to be good, with all their columns."""
-    rows = score(docs, labels, id_col=id_col, **options)
-    return with_ids(docs, rows.where("predicted = 1").select(id_col), id_col)
+    columns = docs.columns
+    docs = with_row_keys(docs)
+    rows = score(docs, labels, id_col=id_col, key_col=ROW_KEY, **options)
+    return with_ids(docs, rows.where("predicted = 1").select(ROW_KEY), ROW_KEY).select(*columns)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.session import job_folder
@@ -28,8 +28,10 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a number in ROW_KEY that no two rows share.
 
     The rows are written once with their keys, since numbers given while reading can
-    change from one reading to the next.
+    change from one reading to the next. A table that has keys already stays as it is.
     """
+    if ROW_KEY in docs.columns:
+        return docs
     path = job_folder(docs.sparkSession, "keyed-rows")
     docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
@@ -53,6 +55,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(first)
 
 
+def keyed_id(id_col: str) -> Column:
+    """An id that no two rows share: ``id`` and, after it in order, the row's ``key``."""
+    return F.struct(F.col(id_col).alias("id"), F.col(ROW_KEY).alias("key"))
+
+
 def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is in the first column of ``ids``; null matches null."""
     wanted = ids.toDF("wanted_id")
