@@ -31,3 +31,18 @@ def test_notices_are_named_and_other_texts_left_alone(spark):
         [(str(1000 + i), family) for i, family in enumerate(NOTICES)] + [("None", "MIT")])
     assert all(r.paragraph == 5 and r.passage in NOTICES.values() for r in found if r.doc_id)
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+def test_lines_that_name_a_licence_are_no_background(spark):
+    lines = [name for names in licences.NAMES.values() for name in names]
+    lines += ["BSD 3-Clause", "Version 2.0 of the old bridge"]
+    rows = spark.createDataFrame([(line,) for line in lines], "passage string")
+    assert [r.passage for r in licences.background(rows).collect()] == lines[-1:]
+
+
+def test_common_short_notices_are_all_found(spark):
+    # Made-up package metadata, in which every text names its licence.
+    rows = [(i, f"name bridge{i}\nMPL-2.0\nthe river walks under stone {i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(i, "MPL") for i in range(300)]

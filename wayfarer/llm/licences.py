@@ -3,8 +3,8 @@
 A multinomial logistic regression over the words and word pairs that notices are made of
 names the licence family of each paragraph, or none. It learns from notices put together from the
 wordings below, and from paragraphs of the corpus at hand that don't speak of licences.
-The second half of those paragraphs sets how sure the model must be: hardly any of them
-may pass for a notice. A notice must also hold most word pairs of one of its family's
+All other such paragraphs set how sure the model must be: hardly any of them may pass
+for a notice. A notice must also hold most word pairs of one of its family's
 names, which confirms what the model only finds likely.
 
 Everything runs in the JVM, as DataFrame functions and Spark ML transformers.
@@ -43,7 +43,9 @@ UNLIKE = ["She renewed the license of her old car in 2024", "The public library
           "He was released under the bridge", "Version 2.0 of the general report is available",
           "All the rights of the public were discussed", "The terms of the work are under review",
           "They distributed the software at MIT", "General Apache rode under the public flag"]
-CUES = r"(?i)licen[cs]e|copyright|rights|creative commons|spdx|\bgpl|\bmit\b|apache|cc[ -]?by"
+# Whatever holds most of a name in NAMES has one of these.
+CUES = (r"(?i)licen[cs]e|copyright|rights|creative commons|spdx|\bgpl|\bmit\b|apache|cc[ -]?by"
+        r"|\bgnu\b|\bmpl\b|\bcc0\b|\bbsd\b|mozilla|noncommercial")
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -69,12 +71,15 @@ def literal_table(spark: SparkSession, rows: list[tuple], *columns: str) -> Data
     return spark.range(1).select(F.inline(F.array(*cells)))
 
 
-def background(docs: DataFrame, id_col: str, text_col: str, texts: int) -> DataFrame:
-    """Paragraphs of ``texts`` documents, picked by a hash of their ids, without cues."""
+def background(rows: DataFrame) -> DataFrame:
+    """The paragraphs in ``rows`` without a cue, so without a licence's name."""
+    return rows.where(~F.col("passage").rlike(CUES))
+
+
+def sampled(docs: DataFrame, id_col: str, texts: int) -> DataFrame:
+    """The rows of ``texts`` documents, picked by a hash of their ids."""
     some = (docs.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(texts))
-    rows = paragraphs(with_ids(docs, some, id_col), id_col, text_col)
-    return rows.where(~F.col("passage").rlike(CUES)).select(
-        "passage", (F.pmod(F.xxhash64("passage"), F.lit(2)) == 0).alias("held_out"))
+    return with_ids(docs, some, id_col)
 
 
 def train(spark: SparkSession, plain: DataFrame) -> PipelineModel:
@@ -92,7 +97,7 @@ def train(spark: SparkSession, plain: DataFrame) -> PipelineModel:
     vectors = CountVectorizer(binary=True, inputCol="terms", outputCol="features").fit(
         with_terms(wordings))
     rows = wordings.union(
-        plain.where("not held_out").select(F.lit(0.0).alias("label"), "passage"))
+        plain.select(F.lit(0.0).alias("label"), "passage"))
     # Each iteration is a job over these few thousand rows, so few partitions hold them.
     taught = (vectors.transform(with_terms(rows)).select("label", "features").repartition(4)
               .checkpoint())
@@ -107,14 +112,16 @@ def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001
 
     Returns ``id_col``, ``paragraph`` (its line, from 0), ``family`` (a key of NAMES),
     ``probability``, ``overlap`` (the share of a family name's word pairs that it holds)
-    and ``passage``. Paragraphs of ``sample`` documents teach the model what is no
-    notice; at most ``false_share`` of those held out may pass. Texts that are null,
+    and ``passage``. Half the paragraphs of ``sample`` documents teach the model what is
+    no notice; of all others without a cue, at most ``false_share`` may pass. Texts that are null,
     empty or without a notice give no row. Repeated rows each give theirs, also without
     an id. Other columns are left out.
     """
     spark = docs.sparkSession
     shared_folder(spark)  # the folder that checkpoint() writes to
-    plain = background(docs, id_col, text_col, sample).checkpoint()
+    half = F.pmod(F.xxhash64("passage"), F.lit(2)) == 1
+    plain = (background(paragraphs(sampled(docs, id_col, sample), id_col, text_col))
+             .where(half).select("passage").checkpoint())
     model = train(spark, plain)
 
     def judged(rows: DataFrame) -> DataFrame:
@@ -122,10 +129,14 @@ def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001
         return (model.transform(with_terms(rows)).withColumn("chances", chances)
                 .withColumn("known", 1 - F.get("chances", F.lit(0))))
 
-    usual = judged(plain.where("held_out")).agg(
-        F.percentile("known", F.lit(1 - false_share))).first()[0]
+    every = paragraphs(docs, id_col, text_col)
+    taught = plain.select(F.xxhash64("passage").alias("taught")).distinct()
+    others = background(every).join(
+        F.broadcast(taught), F.xxhash64("passage") == F.col("taught"), "left_anti")
+    usual = judged(others).agg(
+        F.percentile_approx("known", 1 - false_share, 100_000)).first()[0]
     surest = F.array_max(F.slice("chances", 2, len(NAMES)))
-    likely = judged(paragraphs(docs, id_col, text_col)).where(
+    likely = judged(every).where(
         F.col("known") > max(0.5, usual or 0.0)).select(
         "id", "paragraph", "passage", "pairs", surest.alias("probability"),
         (F.array_position(F.slice("chances", 2, len(NAMES)), surest)).alias("class"))
