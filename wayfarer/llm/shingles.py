@@ -38,18 +38,26 @@ IS_SPACE = np.isin(np.arange(256), list(ASCII_SPACE.encode()))
 UP, DOWN = powers(BASE, BLOCK + 1), powers(INVERSE, BLOCK + 1)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word, in order; words are parted by ASCII white space."""
-    data = np.frombuffer(text.encode(), np.uint8)
+def hashed_words(data: np.ndarray, separates: np.ndarray = IS_SPACE
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the UTF-8 bytes ``data`` begins, and a hash of it, in order.
+
+    ``separates`` says for each byte value whether it parts words.
+    """
     if not len(data):
-        return np.zeros(0, WORD)
-    edges = np.diff(IS_SPACE[data].astype(np.int8), prepend=1, append=1)
+        return np.zeros(0, np.int64), np.zeros(0, WORD)
+    edges = np.diff(separates[data].astype(np.int8), prepend=1, append=1)
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     up, down = ((UP, DOWN) if len(data) <= BLOCK else
                 (powers(BASE, len(data) + 1), powers(INVERSE, len(data) + 1)))
     sums = np.zeros(len(data) + 1, WORD)
     np.cumsum(VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return starts, mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """One hash per word, in order; words are parted by ASCII white space."""
+    return hashed_words(np.frombuffer(text.encode(), np.uint8))[1]
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
