@@ -91,3 +91,9 @@ def assert_same_rows(df, expected_names, expected_rows, ordered: bool = False,
         expected_rows = sorted(expected_rows, key=_sort_key)
     for g, e in zip(got, expected_rows):
         assert all(_same(a, b, rel) for a, b in zip(g, e)), (g, e)
+
+
+def operations(table) -> list[str]:
+    """What each version of ``table`` came from, in order."""
+    log = table.spark.read.parquet(table.commits_path)
+    return [r.operation for r in log.orderBy("version").collect()]

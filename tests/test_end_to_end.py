@@ -7,7 +7,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from conftest import data_dir
+from conftest import data_dir, operations
 from wayfarer.plans import gold, jobs, recommend, tasks
 from wayfarer.schemas import ATTRACTION_COLUMNS, SPOT_MEASURES, SPOTS_V2_DDL
 from wayfarer.session import job_folder
@@ -46,7 +46,8 @@ def test_refresh_evolve_refresh_and_notify(spark):
 
     first = tasks.run_daily_graph(table, v1_source, workspace, "me@example.com",
                                   stand_in_model, run_key="day-1").first()
-    assert_took_measures(table.read(), v1_source, SPOT_MEASURES)
+    refreshed = table.read()
+    assert_took_measures(refreshed, v1_source, SPOT_MEASURES)
 
     gold.evolve_table(table, SPOTS_V2_DDL)
     second = tasks.run_daily_graph(
@@ -54,22 +55,21 @@ def test_refresh_evolve_refresh_and_notify(spark):
         ddl=SPOTS_V2_DDL, spot_filter=recommend.suitable_spots_with_attractions).first()
     assert_took_measures(table.read(), v2_source, [*SPOT_MEASURES, *ATTRACTION_COLUMNS])
 
-    outbox = VersionedTable(spark, f"{workspace}/outbox").read()
+    outbox = tasks.outbox(spark, workspace)
     assert sorted(r.run_key for r in outbox.collect()) == ["day-1", "day-2"]
-    for row, spots in ((first, recommend.suitable_spots(table.read(2))),
+    for row, spots in ((first, recommend.suitable_spots(refreshed)),
                        (second, recommend.suitable_spots_with_attractions(table.read()))):
         expected_status = "recommended" if spots.count() else "no_results"
         assert row.status == expected_status
         if expected_status == "recommended":
             assert row.body.startswith("Visit ")
-    assert [r.operation for r in table.history().orderBy("version").collect()] == [
+    assert operations(table) == [
         "adopt", "refresh", "evolve", "refresh"]
 
 
 def test_scheduled_runs_build_on_the_run_before(spark):
     source_dir = data_dir("sf0.001")
     location, workspace = job_folder(spark, "lasting_spots"), job_folder(spark, "lasting_run")
-    prompts = f"{workspace}/completions"
 
     def run(job, key):
         return job(spark, source_dir, "me@example.com", stand_in_model, key, location=location,
@@ -80,9 +80,8 @@ def test_scheduled_runs_build_on_the_run_before(spark):
     assert run(jobs.daily_task_graph_v2, "day-3") == 1
 
     table = VersionedTable(spark, location)
-    assert [r.operation for r in table.history().orderBy("version").collect()] == [
+    assert operations(table) == [
         "adopt", "refresh", "refresh", "refresh", "evolve", "refresh"]
     assert set(ATTRACTION_COLUMNS) <= set(table.read().columns)
-    outbox = VersionedTable(spark, f"{workspace}/outbox").read()
+    outbox = tasks.outbox(spark, workspace)
     assert sorted(r.run_key for r in outbox.collect()) == ["day-1", "day-2", "day-3"]
-    assert VersionedTable(spark, f"{prompts}/day-1").history().count() == 1  # asked once

@@ -144,25 +144,13 @@ def test_refresh_rerun_and_restart_give_one_clean_run(spark):
     assert rows(gold.refresh_table(reopened, source)) == first
 
 
-def test_versions_stay_readable(spark):
-    table = VersionedTable(spark, job_folder(spark, "history_test"))
-    first = spark.createDataFrame([("A", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], SPOTS_V1_DDL)
-    table.commit(first)
-    source = spark.createDataFrame(
-        [("A", "AAA", "geoId/1", 2e5, 2.0, 2.0, 2.0, 2.0, 2.0, 2.0)],
-        "city string, airport string, geo_id string, total_population double, "
-        "co2_emissions_kg_per_person double, punctual_pct double, avg_temperature_air_f double, "
-        "avg_relative_humidity_pct double, avg_cloud_cover_pct double, "
-        "precipitation_probability_pct double")
-    gold.refresh_table(table, source)
-    gold.evolve_table(table, SPOTS_V2_DDL)
-    assert rows(table.read(1)) == rows(first)
-    assert table.read(2).first().co2_emissions_kg_per_person == 2.0
-    assert len(table.read(3).columns) == 11 and len(table.read(2).columns) == 8
-    assert [r.operation for r in table.history().orderBy("version").collect()] == [
-        "write", "refresh", "evolve"]
+def test_evolved_table_keeps_its_rows(spark):
+    table = VersionedTable(spark, job_folder(spark, "evolve_test"))
     with pytest.raises(FileNotFoundError):
-        table.read(9)
+        table.read()
+    table.commit(spark.createDataFrame([("A", "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], SPOTS_V1_DDL))
+    evolved = gold.evolve_table(table, SPOTS_V2_DDL)
+    assert rows(evolved) == [("A", "AAA", *[1.0] * 6, *[None] * 3)]
 
 
 def test_upsert_with_a_hot_key_under_skew_splitting(spark):

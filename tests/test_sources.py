@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pathlib
+import shutil
+
 import pytest
 
 from conftest import data_dir
@@ -37,6 +40,23 @@ def test_scan_refuses_a_table_with_other_types(spark):
         scan(spark, folder, "flight_status")
 
 
+@pytest.mark.parametrize("first_lacks", [True, False])
+def test_scan_refuses_one_deviating_file_of_many(spark, first_lacks):
+    folder = job_folder(spark, "one bad file")
+    path = f"{folder}/geo_index.parquet"
+    whole = "geo_id string, geo_name string, level string"
+    for _ in range(3):
+        spark.createDataFrame([("a", "A", "City")], whole).coalesce(1).write.mode("append").parquet(path)
+    assert scan(spark, folder, "geo_index").count() == 3
+    (spark.createDataFrame([("b", "B")], "geo_id string, geo_name string").coalesce(1)
+     .write.parquet(f"{folder}/lacking"))
+    lacking = next(pathlib.Path(f"{folder}/lacking".removeprefix("file:")).glob("part-*"))
+    place = pathlib.Path(path.removeprefix("file:")) / f"part-{0 if first_lacks else 9}-lacking.parquet"
+    shutil.copy(lacking, place)
+    with pytest.raises(SchemaMismatch, match="missing column level"):
+        scan(spark, folder, "geo_index")
+
+
 def test_preview_count_and_membership(spark):
     source_dir = data_dir("sf0.001")
     preview = jobs.source_preview(spark, source_dir)

@@ -52,6 +52,9 @@ def test_home_config_malformed_fails(spark, content):
 @pytest.mark.parametrize("path, content", [
     (MAIN_HOME_PATH, '{"airport": "X"} oops }'), (MAIN_HOME_PATH, '{"airport": "X"} {"a": 1}'),
     (MAIN_HOME_PATH, '{"airport": "X"}, {"a": 1}'), (MAIN_HOME_PATH, '{"airport": "X"}} {}'),
+    (MAIN_HOME_PATH, '{"airport": "X"}, "x": {"a": 1}'),
+    (MAIN_HOME_PATH, '{"airport": "X"}, "whole": true, "x": {"a": 1}'),
+    (MAIN_AIRPORT_LIST_PATH, '[["A"]], "x": [["B"]]'),
     (MAIN_AIRPORT_LIST_PATH, '[["A"]] [["B"]]'), (MAIN_AIRPORT_LIST_PATH, '[["A"]], [["B"]]'),
     (MAIN_AIRPORT_LIST_PATH, '[["A"]] oops ]')])
 def test_text_after_the_first_value_fails(spark, path, content):

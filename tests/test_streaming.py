@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, operations
 from wayfarer.plans import flights, places, runs
 from wayfarer.schemas import struct
 from wayfarer.session import job_folder
@@ -60,4 +60,4 @@ def test_batches_write_only_what_they_change(spark):
     assert_same_rows(result.read(), ["name", "n"], [("a", 2), ("b", 1), (None, 5)])
     written = spark.read.parquet(result.changes_path).groupBy("batch_id").count()
     assert sorted(map(tuple, written.collect())) == [(0, 2), (1, 1), (2, 1), (4, 2)]
-    assert result.base.history().count() == 1
+    assert len(operations(result.base)) == 1

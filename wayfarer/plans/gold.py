@@ -3,6 +3,8 @@ evolution and the reports on what a refresh does."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,16 +29,15 @@ SOURCE_ROW_ORDER = [("total_population", True), ("geo_id", False)]
 
 
 def harmonized_spots(routes: DataFrame, weather_by_city: DataFrame,
-                     keep_origin: bool = False) -> DataFrame:
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Merge source: routes joined to city weather on exact city name.
 
     One row per (route, city) pair; routes whose arrival city is null or
-    unknown drop out. ``keep_origin`` leads with ``departure_airport``.
+    unknown drop out. Columns named in ``keep`` come first.
     """
     joined = routes.join(weather_by_city, routes.arrival_city == weather_by_city.geo_name)
-    origin = ["departure_airport"] if keep_origin else []
     return joined.select(
-        *origin,
+        *keep,
         F.col("arrival_city").alias("city"), F.col("arrival_airport").alias("airport"),
         "geo_id", "total_population", "co2_emissions_kg_per_person", "punctual_pct",
         *WEATHER_COLUMNS)

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.operators.completion import complete
 from wayfarer.operators.lookup import measured_broadcast
@@ -98,6 +99,12 @@ def flights_from_home(spark: SparkSession, source_dir: str) -> DataFrame:
                                      home_airport(t.stage_files))
 
 
+def greenest_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lowest-CO2 way from home to every other airport, direct or with one change."""
+    t = _tables(spark, source_dir)
+    return flights.greenest_connections(t.flight_schedules, _lookup(t), home_airport(t.stage_files))
+
+
 def flights_all_origins(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return flights.flights_all_origins(t.flight_schedules, t.flight_status, _lookup(t))
@@ -258,7 +265,7 @@ def harmonized_vacation_spots_v2(spark: SparkSession, source_dir: str) -> DataFr
     return _source_v2(_tables(spark, source_dir))
 
 
-def _existing_spots(spark: SparkSession, source_dir: str,
+def existing_spots(spark: SparkSession, source_dir: str,
                     location: str | None = None) -> VersionedTable:
     """The destination table at ``location``, or a new one for this run.
 
@@ -278,14 +285,14 @@ def vacation_spots_refresh(spark: SparkSession, source_dir: str,
 
     The next refresh of the same ``location`` builds on this one.
     """
-    table = _existing_spots(spark, source_dir, location)
+    table = existing_spots(spark, source_dir, location)
     return gold.refresh_table(table, _source_v1(_tables(spark, source_dir)), SPOTS_V1_DDL)
 
 
 def vacation_spots_refresh_v2(spark: SparkSession, source_dir: str,
                               location: str | None = None) -> DataFrame:
     """The destination table evolved to the second schema and refreshed with attraction counts."""
-    table = _existing_spots(spark, source_dir, location)
+    table = existing_spots(spark, source_dir, location)
     gold.evolve_table(table, SPOTS_V2_DDL)
     return gold.refresh_table(table, _source_v2(_tables(spark, source_dir)), SPOTS_V2_DDL)
 
@@ -298,7 +305,7 @@ def vacation_spots_initial_load(spark: SparkSession, source_dir: str) -> DataFra
 
 def gold_schema_evolve(spark: SparkSession, source_dir: str) -> DataFrame:
     """The destination table with the attraction count columns appended."""
-    table = _existing_spots(spark, source_dir)
+    table = existing_spots(spark, source_dir)
     return gold.evolve_table(table, SPOTS_V2_DDL)
 
 
@@ -307,6 +314,34 @@ def spots_merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.audit(t.gold_spots, _source_v1(t))
 
 
+def release_comparison(spark: SparkSession, source_dir: str, prod_location: str | None = None,
+                       dev_location: str | None = None, dev_first: bool = False) -> DataFrame:
+    """What the current version and the attractions version would each recommend.
+
+    Production refreshes its destination table as now, development its own with attraction
+    counts. Each starts as the stored table unless there is one at its location. One row
+    per destination that either offers, with ``in_prod`` and ``in_dev``.
+    """
+    environments = {
+        "in_prod": (vacation_spots_refresh, prod_location, recommend.suitable_spots),
+        "in_dev": (vacation_spots_refresh_v2, dev_location, recommend.suitable_spots_with_attractions)}
+    order = sorted(environments, reverse=not dev_first)
+    offers = {name: offered(refresh(spark, source_dir, location))
+              for name in order for refresh, location, offered in [environments[name]]}
+    return recommend.offered_by({name: offers[name] for name in environments})
+
+
+def suitable_travel_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every forecast week in which a destination from home is punctual and warm enough."""
+    t = _tables(spark, source_dir)
+    routes = _home_routes(t).where(F.col("punctual_pct") >= recommend.MIN_PUNCTUAL_PCT)
+    weeks = places.city_weather_by_week(
+        _measured_major(t), places.zip_codes_in_city(t.geo_relationships),
+        places.weekly_zip_weather(t.forecast_day))
+    spots = gold.harmonized_spots(routes, weeks, keep=["week_start"])
+    return spots.where(recommend.is_suitable()).drop("total_population")
+
+
 def stale_spots(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return gold.stale_rows(t.gold_spots, _source_v2(t))
@@ -318,7 +353,7 @@ def duplicate_merge_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _candidates_by_origin(t: SourceTables) -> DataFrame:
     routes = flights.flights_all_origins(t.flight_schedules, t.flight_status, _lookup(t))
-    return gold.harmonized_spots(routes, _city_weather(t), keep_origin=True)
+    return gold.harmonized_spots(routes, _city_weather(t), keep=["departure_airport"])
 
 
 def vacation_spots_all_origins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +434,11 @@ def notification_outbox(spark: SparkSession, source_dir: str, recipient: str | N
     """
     run_key = run_key or dt.date.today().isoformat()
     return tasks.notify(_tables(spark, source_dir).gold_spots,
-                        workspace or job_folder(spark, "notify"), run_key, recipient, service)
+                        workspace or job_folder(spark, "notify"), run_key, recipient, service
+                        ).select(*NOTIFICATION)
+
+
+NOTIFICATION = ["recipient", "status", "subject", "body"]
 
 
 def daily_task_graph(spark: SparkSession, source_dir: str, recipient: str | None = None,
@@ -411,10 +450,10 @@ def daily_task_graph(spark: SparkSession, source_dir: str, recipient: str | None
     Give every day's run the same ``location`` for the table and ``workspace`` for run
     log, answers and outbox, so that it builds on the run before.
     """
-    table = _existing_spots(spark, source_dir, location)
+    table = existing_spots(spark, source_dir, location)
     return tasks.run_daily_graph(table, _source_v1(_tables(spark, source_dir)),
                                  workspace or job_folder(spark, "daily_run"), recipient, service,
-                                 run_key)
+                                 run_key).select(*NOTIFICATION)
 
 
 def daily_task_graph_v2(spark: SparkSession, source_dir: str, recipient: str | None = None,
@@ -422,12 +461,38 @@ def daily_task_graph_v2(spark: SparkSession, source_dir: str, recipient: str | N
                         run_key: str | None = None, location: str | None = None,
                         workspace: str | None = None) -> DataFrame:
     """The daily run with attraction counts: only spots with attractions are recommended."""
-    table = _existing_spots(spark, source_dir, location)
+    table = existing_spots(spark, source_dir, location)
     return tasks.run_daily_graph(table, _source_v2(_tables(spark, source_dir)),
                                  workspace or job_folder(spark, "daily_run"), recipient, service,
                                  run_key, SPOTS_V2_DDL, recommend.suitable_spots_with_attractions)
 
 
+def missed_runs_catchup(spark: SparkSession, source_dir: str, from_date: dt.date, to_date: dt.date,
+                        recipient: str | None = None, service: Callable[[str], str] | None = None,
+                        location: str | None = None, workspace: str | None = None) -> DataFrame:
+    """The daily run for each missed day in turn; a row per day tells what it did.
+
+    A day's run sees the flight status rows that had arrived before it. The other sources
+    are seen whole. They are read once for the whole series. With the same ``location`` and
+    ``workspace``, a series that was stopped goes on where it was.
+    """
+    t = _tables(spark, source_dir)
+    home, lookup = home_airport(t.stage_files), _lookup(t)
+    table = existing_spots(spark, source_dir, location)
+    by_day = flights.punctuality_by_arrival_day(t.flight_status, home).checkpoint()
+    emissions = flights.flight_emissions(
+        t.flight_schedules.where(F.col("departure_airport") == home)).checkpoint()
+    weather = _city_weather(t).checkpoint()
+
+    def source_of(day: dt.date) -> DataFrame:
+        punctuality = flights.punctuality_before(by_day, day)
+        return gold.harmonized_spots(
+            flights.routes_with_both_figures(emissions, punctuality, lookup), weather)
+
+    return tasks.catch_up(table, source_of, workspace or job_folder(spark, "catch_up"), from_date,
+                          to_date, recipient, service)
+
+
 # --- run log ---------------------------------------------------------------
 
 def recent_runs(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,

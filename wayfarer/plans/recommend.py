@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,15 @@ def recommendation_prompt(spots: DataFrame, instruction: str | None = DEFAULT_IN
     return _with_prompt(ordered_json_array(entries), instruction)
 
 
+def offered_by(offers: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct destination key in any of ``offers``, with one boolean per name:
+    whether that table has the key. A null city equals a null city."""
+    rows = [spots.select(*SPOT_KEYS, *[F.lit(name == own).alias(name) for name in offers])
+            for own, spots in offers.items()]
+    return functools.reduce(DataFrame.union, rows).groupBy(*SPOT_KEYS).agg(
+        *[F.bool_or(name).alias(name) for name in offers])
+
+
 PROMPT_SPOT_COLUMNS = [*SPOT_KEYS, *SPOT_MEASURES]
 
 
@@ -147,6 +158,7 @@ def notification(outcome: DataFrame, recipient: str) -> DataFrame:
 
     ``no_results`` when nothing qualified (the outcome is then ignored),
     ``recommended`` when the model answered, ``model_unavailable`` otherwise.
+    ``spots_sent`` is the number of destinations in the prompt.
     """
     status = (F.when(F.col("options") == F.lit("[]"), F.lit("no_results"))
               .when(F.col("response").isNotNull(), F.lit("recommended"))
@@ -160,7 +172,8 @@ def notification(outcome: DataFrame, recipient: str) -> DataFrame:
                       ).otherwise(body)
     return (outcome.withColumn("status", status)
             .select(F.lit(recipient).cast("string").alias("recipient"), "status",
-                    subject.alias("subject"), body.alias("body")))
+                    subject.alias("subject"), body.alias("body"),
+                    F.json_array_length("options").cast("bigint").alias("spots_sent")))
 
 
 SUITABLE_SPOTS_SQL = f"""

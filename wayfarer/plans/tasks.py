@@ -5,11 +5,14 @@ Tasks run in order on the driver and record themselves in a run-log table
 ordinary Spark jobs. Side effects are made restart-safe:
 
 * the refresh commits a new table version only when complete;
-* the model's answers for a run are written to a table keyed by the run
-  before they are read, and a restarted run reuses them, so the model is
-  called at most once per run;
-* the notification row replaces any row of its own run in the outbox table,
-  so a restarted run still leaves exactly one row.
+* each call of the model leaves a record under the run's key before it is made, and its
+  answer after it. A task or run that is repeated reads them, so the model is called
+  at most once per run;
+* the outbox has one partition per run. A run writes only its own, and only if that holds
+  no row yet, so a restarted run still leaves exactly one row.
+
+``catch_up`` makes up for missed days: it runs them in order and keeps a record of those
+that are finished.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wayfarer.operators.completion import complete
+from wayfarer.operators.completion import CallRecords, complete
 from wayfarer.plans import gold, recommend
-from wayfarer.schemas import SOURCE_DDL, SPOTS_V1_DDL
+from wayfarer.schemas import NOTIFICATION_DDL, SOURCE_DDL, SPOTS_V1_DDL, struct
 from wayfarer.sources.table_store import VersionedTable
 
 REFRESH_TASK = "vacation_spots_update"
@@ -71,27 +77,44 @@ class RunLog:
         return self.spark.read.schema(SOURCE_DDL["run_log"]).parquet(self.location)
 
 
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def append_once(df: DataFrame, location: str, key_column: str, key: str) -> DataFrame:
-    """Add ``df`` to the table at ``location`` under ``key_column = key``, replacing
-    rows a previous attempt with the same key wrote; returns the key's rows."""
-    table = VersionedTable(df.sparkSession, location)
-    keyed = df.withColumn(key_column, F.lit(key))
-    stored = table.replace_rows(keyed, [key_column], f"append {key}")
-    return stored.where(F.col(key_column) == F.lit(key)).drop(key_column)
+    """Add ``df`` to the table at ``location`` as its partition ``key_column = key``.
+
+    If an earlier attempt has filled the partition, its rows stay. Returns the
+    partition's rows. Other partitions are neither read nor written.
+    """
+    path = f"{location}/{key_column}={quote(key, safe='')}"
+    if stored(df.sparkSession, path, df.schema).isEmpty():
+        df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def model_outcome_once(prompt: DataFrame, location: str,
+def outbox(spark: SparkSession, workspace: str) -> DataFrame:
+    """All notifications below ``workspace``, with their ``run_key``."""
+    return stored(spark, f"{workspace}/outbox", struct(f"{NOTIFICATION_DDL}, run_key string"))
+
+
+def model_outcome_once(prompt: DataFrame, records: str, key: str,
                        service: Callable[[str], str] | None) -> DataFrame:
-    """The prompt rows with the model's ``response`` or ``error``, computed once per location.
+    """The one prompt row with the model's ``response`` or ``error``.
 
-    Rows without any qualifying spot (``options = '[]'``) are not sent.
+    Under the same ``key`` and folder of ``records`` the model is called at most once.
+    Without any qualifying spot (``options = '[]'``) it isn't called.
     """
-    store = VersionedTable(prompt.sparkSession, location)
-    if store.exists():
-        return store.read()
-    flagged = prompt.withColumn("no_results", F.col("options") == F.lit("[]"))
-    outcome = complete(flagged, "prompt", service, skip_col="no_results").drop("no_results")
-    return store.commit(outcome, "complete")
+    flagged = (prompt.withColumn("no_results", F.col("options") == F.lit("[]"))
+               .withColumn("call_key", F.lit(key)))
+    return complete(flagged, "prompt", service, "no_results", CallRecords(records),
+                    "call_key").drop("no_results", "call_key")
 
 
 SpotFilter = Callable[[DataFrame], DataFrame]
@@ -103,7 +126,7 @@ def notify(spots: DataFrame, workspace: str, run_key: str, recipient: str,
            spot_filter: SpotFilter = recommend.suitable_spots) -> DataFrame:
     """Filter the table, build the prompt, ask the model once and append the notification."""
     prompt = recommend.recommendation_prompt(spot_filter(spots), instruction)
-    outcome = model_outcome_once(prompt, f"{workspace}/completions/{run_key}", service)
+    outcome = model_outcome_once(prompt, f"{workspace}/calls", run_key, service)
     row = recommend.notification(outcome, recipient)
     return append_once(row, f"{workspace}/outbox", "run_key", run_key)
 
@@ -129,3 +152,48 @@ def run_daily_graph(spots_table: VersionedTable, source: DataFrame, workspace: s
         row = notify(refreshed, workspace, run_key, recipient, service,
                      spot_filter=spot_filter)
     return row
+
+
+FINISHED_DDL = ("run_date date, inserted_rows bigint, table_rows bigint, suitable_rows bigint, "
+                "status string")
+
+
+def catch_up(table: VersionedTable, source_of: Callable[[dt.date], DataFrame], workspace: str,
+             from_date: dt.date, to_date: dt.date, recipient: str,
+             service: Callable[[str], str] | None = None) -> DataFrame:
+    """Run the daily task graph for every day from ``from_date`` to ``to_date``, in order.
+
+    ``source_of`` gives the merge source as it stood on a day. Each refresh builds on the
+    table that the day before left. A day is recorded in ``workspace`` once its
+    notification is out. Called again there, the series goes on after the last day
+    recorded: a day that was stopped half way is refreshed again, which changes nothing,
+    and neither asks the model nor notifies twice.
+
+    Returns one row per day: ``run_date``, ``inserted_rows`` (by its refresh),
+    ``table_rows``, ``suitable_rows`` (table rows that may be recommended) and the
+    notification's ``status``.
+    """
+    spark, path, schema = table.spark, f"{workspace}/finished_days", struct(FINISHED_DDL)
+
+    def record(*row) -> None:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+
+    done = {row.run_date: row for row in stored(spark, path, schema).collect()}
+    if not done:  # the row without a date tells how large the table was before the series
+        record(None, 0, table.read().count() if table.exists() else 0, None, None)
+        done = {row.run_date: row for row in stored(spark, path, schema).collect()}
+    latest = max((day for day in done if day), default=None)
+    days = [from_date + dt.timedelta(n) for n in range((to_date - from_date).days + 1)]
+    for day in days:
+        if day in done:
+            continue
+        if latest and day < latest:
+            raise ValueError(f"{day} can't be made up for: {latest} has been run already")
+        sent = run_daily_graph(table, source_of(day), workspace, recipient, service,
+                               run_key=day.isoformat()).first()
+        rows, suitable = table.read().agg(
+            F.count(F.lit(1)), F.count_if(F.coalesce(recommend.is_suitable(), F.lit(False)))).first()
+        record(day, rows - done[latest].table_rows, rows, suitable, sent.status)
+        done[day] = Row(table_rows=rows)
+        latest = day
+    return stored(spark, path, schema).where(F.col("run_date").between(from_date, to_date))

@@ -59,6 +59,9 @@ SPOT_MEASURES = ["co2_emissions_kg_per_person", "punctual_pct", *WEATHER_COLUMNS
 SPOTS_V1_DDL = SOURCE_DDL["gold_spots"]
 SPOTS_V2_DDL = (SPOTS_V1_DDL + ", aquarium_cnt bigint, zoo_cnt bigint, "
                 "korean_restaurant_cnt bigint")
+# A row of the outbox; the last column is how many spots the model was told of.
+NOTIFICATION_DDL = ("recipient string, status string, subject string, body string, "
+                    "spots_sent bigint")
 
 
 def struct(ddl: str) -> StructType:

@@ -30,17 +30,15 @@ def read_json_object(spark: SparkSession, path: str,
     ignored, and content that is not one JSON object fails the job.
     """
     rows = _as_stage(spark, path)
-    parsed = staged.failing_parse(F.col("content"), ddl, "one JSON object", "{", "}")
-    return rows.select(parsed.alias("doc")).select("doc.*")
+    parsed = staged.failing_parse(ddl, "one JSON object", "{", "}")
+    return rows.select(F.expr(parsed).alias("doc")).select("doc.*")
 
 
 def read_positional_json(spark: SparkSession, path: str,
                          fields: dict[str, int] | None = None) -> DataFrame:
     """A JSON array-of-arrays file as one row per inner array: ``pos`` and the named elements."""
     rows = _as_stage(spark, path)
-    entries = staged.failing_parse(F.col("content"), "array<array<string>>", "one JSON array",
-                                    "[", "]")
-    exploded = rows.select(F.posexplode(entries).alias("pos", "entry"))
+    exploded = rows.select(F.posexplode(F.expr(staged.ENTRIES_JSON)).alias("pos", "entry"))
     fields = fields or staged.AIRPORT_FIELDS
     return exploded.select(F.col("pos").cast("bigint").alias("pos"),
                            *[F.get(F.col("entry"), i).alias(n) for n, i in fields.items()])

@@ -7,7 +7,7 @@ airport list then fans out into one row per entry with ``posexplode``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAIN_HOME_PATH = "branches/main/data/home.json"
@@ -23,19 +23,26 @@ def staged_file(stage: DataFrame, path: str) -> DataFrame:
     return stage.where(F.col("path") == F.lit(path))
 
 
-def failing_parse(content: Column, ddl: str, shape: str, opener: str,
-                   closer: str) -> Column:
-    """Parse JSON text under ``ddl``; malformed text or the wrong top-level shape fails the job.
+def failing_parse(ddl: str, shape: str, opener: str, closer: str) -> str:
+    """SQL text that parses the column ``content`` as JSON under ``ddl``.
 
-    The parser stops after one value. Wrapped in an object that goes on with a second
-    field, the text must be that one value and nothing more for the field to be found.
+    Malformed text or the wrong top-level shape fails the job. The parser stops after one
+    value, so the text is read twice more than needed: inside an object whose second field
+    is only found if the text is closed in itself, and inside an array that must then have
+    one element. Text that goes on after its first value passes one of these at most.
     """
     kind = ddl if ddl.startswith("array<") else f"struct<{ddl}>"
-    wrapped = F.from_json(F.concat(F.lit('{"value":'), content, F.lit(',"whole":true}')),
-                          f"value {kind}, whole boolean", {"mode": "FAILFAST"})
-    shaped = F.regexp_like(content, F.lit(rf"^\s*\{opener}[\s\S]*\{closer}\s*$"))
-    return F.when(shaped & wrapped["whole"], wrapped["value"]).otherwise(
-        F.raise_error(F.lit(f"staged file is not {shape}")))
+    strict = "map('mode', 'FAILFAST')"
+    inside = (f"from_json(concat('{{\"value\":', content, ',\"whole\":true}}'), "
+              f"'value {kind}, whole boolean', {strict})")
+    single = f"size(from_json(concat('[', content, ']'), 'array<{kind}>', {strict})) = 1"
+    shaped = rf"regexp_like(content, r'^\s*\{opener}[\s\S]*\{closer}\s*$')"
+    return (f"case when {shaped} and {inside}.whole and {single} then {inside}.value "
+            f"else raise_error('staged file is not {shape}') end")
+
+
+HOME_JSON = failing_parse(HOME_DDL, "one JSON object", "{", "}")
+ENTRIES_JSON = failing_parse("array<array<string>>", "one JSON array", "[", "]")
 
 
 def home_config(stage: DataFrame, path: str = MAIN_HOME_PATH) -> DataFrame:
@@ -44,8 +51,7 @@ def home_config(stage: DataFrame, path: str = MAIN_HOME_PATH) -> DataFrame:
     Missing fields are null, extra fields are ignored and names match
     case-sensitively. Content that is not one JSON object fails the job.
     """
-    home = failing_parse(F.col("content"), HOME_DDL, "one JSON object", "{", "}")
-    return staged_file(stage, path).select(home.alias("home")).select("home.*")
+    return staged_file(stage, path).select(F.expr(HOME_JSON).alias("home")).select("home.*")
 
 
 def home_airport(stage: DataFrame, path: str = MAIN_HOME_PATH) -> str | None:
@@ -64,6 +70,16 @@ def home_airport(stage: DataFrame, path: str = MAIN_HOME_PATH) -> str | None:
     return rows[0]["airport"]
 
 
+def home_airport_query(stage_path: str, path: str = MAIN_HOME_PATH) -> str:
+    """SQL text that reads the home airport from the staged files as they are when it runs.
+
+    ``stage_path`` is the Parquet folder of the staged files. Gives one ``airport``, or no
+    row when the home file is absent; fails like ``home_airport``.
+    """
+    return (f"select coalesce(home.airport, raise_error('{path} has no airport field')) as airport "
+            f"from (select {HOME_JSON} as home from parquet.`{stage_path}` where path = '{path}')")
+
+
 def staged_size(stage: DataFrame, path: str) -> int | None:
     """Bytes of the staged file at ``path`` (one small value read on the driver), or None."""
     row = staged_file(stage, path).select("size").first()
@@ -76,9 +92,8 @@ def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH) -> D
     Elements missing from short entries, and JSON nulls, are null; nothing is
     trimmed, re-cased, dropped or deduplicated.
     """
-    entries = failing_parse(F.col("content"), "array<array<string>>",
-                             "one JSON array", "[", "]")
-    exploded = staged_file(stage, path).select(F.posexplode(entries).alias("pos", "entry"))
+    exploded = staged_file(stage, path).select(
+        F.posexplode(F.expr(ENTRIES_JSON)).alias("pos", "entry"))
     return exploded.select(
         F.col("pos").cast("bigint").alias("pos"),
         *[F.get(F.col("entry"), i).alias(name) for name, i in AIRPORT_FIELDS.items()])

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wayfarer.schemas import SOURCE_DDL, struct
 
+FOOTERS_AT_ONCE = 32
+# Files whose schema was found right, with the application and schema they were checked for.
+_checked: set[tuple[str, str, str]] = set()
+
 
 class SchemaMismatch(ValueError):
     """The stored columns of a table do not carry its declared schema."""
@@ -33,17 +40,31 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan(spark: SparkSession, source_dir: str, name: str,
-         ddl: str | None = None) -> DataFrame:
-    """Read source table ``name`` from ``source_dir`` under its declared schema.
+def stored_schemas(spark: SparkSession, files: list[str]) -> list[StructType]:
+    """The schema in each file's footer. Each is read by a Spark task of its own, many at once."""
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+
 
-    The stored schema (from the Parquet footers) is checked first; the scan then
+def scan(spark: SparkSession, source_dir: str, name: str, ddl: str | None = None,
+         path: str | None = None) -> DataFrame:
+    """Read source table ``name`` from ``source_dir``, or ``path``, under its declared schema.
+
+    The schema stored in every file is checked first, once per file and session, because
+    a column that only some files lack would silently read as null. The scan then
     projects the declared columns, so Catalyst prunes every column a query does
     not use and pushes its filters into the Parquet reader.
     """
     declared = struct(ddl or SOURCE_DDL[name])
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(path or table_path(source_dir, name))
     check_schema(df.schema, declared, name)
+    files = [unquote(file) for file in df.inputFiles()]
+    if len(files) > 1:  # of a single file, Spark has just given the schema
+        application = spark.sparkContext.applicationId
+        files = [f for f in files if (application, f, declared.simpleString()) not in _checked]
+        for file, stored in zip(files, stored_schemas(spark, files)):
+            check_schema(stored, declared, f"{name}, file {file}")
+        _checked.update((application, f, declared.simpleString()) for f in files)
     return df.select(*declared.fieldNames())
 
 
@@ -60,11 +81,14 @@ FLIGHT_STATUS_SCAN_SQL = "select * from flight_status"
 
 class SourceTables:
     """Lazy access to the source tables of one folder, by attribute name, plus
-    derived DataFrames built once per handle (see ``derived``)."""
+    derived DataFrames built once per handle (see ``derived``).
+
+    ``paths`` names tables that lie elsewhere."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self._paths = paths or {}
         self._derived: dict[str, DataFrame] = {}
 
     def derived(self, name: str, build) -> DataFrame:
@@ -73,7 +97,10 @@ class SourceTables:
             self._derived[name] = build()
         return self._derived[name]
 
+    def path(self, name: str) -> str:
+        return self._paths.get(name) or table_path(self.source_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_DDL:
             raise AttributeError(name)
-        return scan(self.spark, self.source_dir, name)
+        return scan(self.spark, self.source_dir, name, path=self.path(name))
