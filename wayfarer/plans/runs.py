@@ -13,9 +13,11 @@ SCHEDULED = "SCHEDULED"
 
 
 def _as_of(as_of: dt.datetime | None):
-    """``as_of`` as written, whatever the time zone of the process or the session."""
-    return (F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz") if as_of is not None
-            else F.localtimestamp())
+    """``as_of`` as written, or else the time now in UTC, as the run log is written;
+    whatever the time zone of the process or the session."""
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def recent_runs(run_log: DataFrame, as_of: dt.datetime | None = None, days: int = 1,
