@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import ASCII_SPACE, ROW_KEY, keyed_id, with_ids, with_row_keys
+from wayfarer.llm.text import ASCII_SPACE, ROW_KEY, keyed_id, with_row_keys, without_rows
 from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
@@ -127,4 +127,4 @@ def deduplicated(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFram
     columns = docs.columns
     docs = with_row_keys(docs)
     rows = deduplicate(docs.withColumn(id_col, keyed_id(id_col)), id_col=id_col, **options)
-    return with_ids(docs, rows.where("kept").select(F.col(id_col)["key"]), ROW_KEY).select(*columns)
+    return without_rows(docs, rows.where("not kept").select(F.col(id_col)["key"])).select(*columns)

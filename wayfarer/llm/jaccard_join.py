@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.shingles import shingle_set
-from wayfarer.llm.text import ROW_KEY, keyed_id, slices, with_ids, with_row_keys
+from wayfarer.llm.text import ROW_KEY, keyed_id, slices, with_row_keys, without_rows
 from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
@@ -39,6 +39,11 @@ COUNTED = 3 / 16
 FREQUENT = 50
 # How many frequent shingles go last, at most: the list is sent to every task.
 SENT = 500_000
+# Shingles are counted by the upper bits of their hashes, which take less room. Where two
+# share these, both count as frequent, or as common to several texts, and are looked at.
+SHORT = 24
+# Parts of the hash space in which each text's shingles are counted.
+PARTS = 256
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """The most frequent of the counted shingles, sorted by hash."""
+    """The most frequent of the counted shingles, as sorted short hashes."""
     limit = np.uint64(COUNTED * 2.0 ** 64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +60,9 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
                 shingle_set(t or "", width) for t in part.column("text").to_pylist()]),
                 return_counts=True)
             counted = (found < limit) | (times > 1)
-            yield pa.RecordBatch.from_pydict({"shingle": found[counted].view(np.int64),
-                                              "rows": times[counted]})
+            yield pa.RecordBatch.from_pydict({
+                "shingle": (found[counted] >> np.uint64(SHORT)).view(np.int64),
+                "rows": times[counted]})
 
     counts = (texts.select("text").mapInArrow(count, "shingle long, rows long")
               .groupBy("shingle").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= FREQUENT)
@@ -65,22 +71,26 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: ``id``, ``size`` and ``digest`` of its set, its ``prefix``, and how
-    many shingles of that are ``rare``."""
+    """Per document: ``id``, ``size`` and ``digest`` of its set, its ``prefix``, how many
+    shingles of that are ``rare``, and how many of the set lie in each part of the hash
+    space (``spread``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.random.default_rng(7)
         keys = weights.integers(1, 1 << 62, 2, np.uint64) * np.uint64(2) + np.uint64(1)
         for part in slices(batches, "text"):
-            sizes, digests, firsts, rare = [], [], [], []
+            sizes, digests, firsts, rare, spread = [], [], [], [], []
             for text in part.column("text").to_pylist():
                 found = shingle_set(text or "", width)
                 n = len(found)
                 sizes.append(n)
                 digests.append(b"".join((found * k ^ (found * k >> np.uint64(31))).sum().tobytes()
                                         for k in keys))
-                at = np.searchsorted(frequent, found)
-                last = frequent[np.minimum(at, len(frequent) - 1)] == found if len(frequent) \
+                short = found >> np.uint64(SHORT)
+                at = np.searchsorted(frequent, short)
+                last = frequent[np.minimum(at, len(frequent) - 1)] == short if len(frequent) \
                     else np.zeros(n, bool)
+                parts = (found // np.uint64(2 ** 64 // PARTS)).astype(np.int64)
+                spread.append(np.bincount(parts, minlength=PARTS).astype(np.uint32).tobytes())
                 ordered = np.concatenate([found[~last], found[last]])
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 firsts.append(ordered[:length].view(np.int64))
@@ -89,10 +99,10 @@ def prefixes(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -
                 "id": part.column("id"), "size": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
                 "prefix": pa.array(firsts, pa.list_(pa.int64())),
-                "rare": pa.array(rare, pa.int64())})
+                "rare": pa.array(rare, pa.int64()), "spread": pa.array(spread, pa.binary())})
 
     return texts.mapInArrow(
-        run, "id long, size long, digest binary, prefix array<long>, rare long")
+        run, "id long, size long, digest binary, prefix array<long>, rare long, spread binary")
 
 
 def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -113,6 +123,28 @@ def enough_in_common(shared: Column, size_a: Column, size_b: Column, percent: in
             & (shared >= F.greatest(least_overlap(size_a, size_b, percent) - outside, F.lit(1))))
 
 
+def close_enough(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets may have enough in common.
+
+    In each part of the hash space, two sets share no more shingles than the one with
+    fewer there has. The sum over all parts bounds what they share, and is far too low
+    for almost all unlike texts. So few whole sets need to be fetched.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, PARTS)
+                    for c in ("spread_a", "spread_b"))
+            shared, both = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
+            alike = pa.array(100 * shared >= percent * (both - shared))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a").filter(alike), batch.column("b").filter(alike)], ["a", "b"])
+
+    wanted = measured_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    spread = rows.join(wanted, "id").select("id", "spread").checkpoint()
+    return (pairs.join(spread.toDF("a", "spread_a"), "a").join(spread.toDF("b", "spread_b"), "b")
+            .mapInArrow(run, "a long, b long").checkpoint())
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole shingle sets are alike."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +199,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     # Most shingles are in one prefix only; the others are kept with their place in it.
     places = rows.select("id", "prefix").join(members, "id").select(
         F.posexplode("prefix").alias("at", "shingle"), "id", "size", "rare", "first_of_group")
-    (places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    short = F.shiftright("shingle", SHORT).alias("short")
+    (places.groupBy(short).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short")
      .write.parquet(f"{folder}/common"))
-    (places.join(spark.read.parquet(f"{folder}/common"), "shingle", "left_semi")
-     .write.parquet(f"{folder}/places"))
+    (places.withColumn("short", short).join(spark.read.parquet(f"{folder}/common"), "short", "left_semi")
+     .drop("short").write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
 
     within = members.where("id != first_of_group").select(
@@ -183,7 +216,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
              .groupBy(F.col("head").alias("head"), "id", "size").agg(F.count(F.lit(1)).alias("n"))
              .where(enough_in_common(F.col("n"), F.col("size"), F.col("head.size"), percent))
              .select(F.col("head.id").alias("a"), F.col("id").alias("b")))
-    links = verified(within.union(heads).checkpoint(), texts, width, percent)
+    links = verified(close_enough(within.union(heads).checkpoint(), rows, percent), texts, width,
+                     percent)
     joined = connected_components(links)
 
     # Whoever shares a prefix shingle across components is still to be compared.
@@ -208,15 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         & (F.least("left_a", "left_b")
            >= least_overlap(F.col("size_a"), F.col("size_b"), percent)))
         .select("a", "b").distinct().checkpoint())
-    compared = across.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    first = (rows.join(measured_broadcast(compared), "id").select("id", "size", "prefix")
-             .checkpoint())
-    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
-    across = (across.join(first.toDF("a", "size_a", "prefix_a"), "a")
-              .join(first.toDF("b", "size_b", "prefix_b"), "b")
-              .where(enough_in_common(shared, F.col("size_a"), F.col("size_b"), percent))
-              .select("a", "b").checkpoint())
-    more = verified(across, texts, width, percent)
+    more = verified(close_enough(across, rows, percent), texts, width, percent)
     if not more.isEmpty():
         joined = connected_components(links.union(more))
 
@@ -235,6 +261,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     columns = docs.columns
     docs = with_row_keys(docs)
     groups = near_duplicates(docs, id_col=ROW_KEY, **options).select(ROW_KEY, "component_id")
-    first = (docs.select(ROW_KEY, keyed_id(id_col).alias("row")).join(groups, ROW_KEY)
-             .groupBy("component_id").agg(F.min("row").alias("row")))
-    return with_ids(docs, first.select("row.key"), ROW_KEY).select(*columns)
+    rows = (docs.select(ROW_KEY, keyed_id(id_col).alias("row")).join(groups, ROW_KEY)
+            .select("component_id", "row").checkpoint())
+    several = rows.groupBy("component_id").agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = rows.join(measured_broadcast(several), "component_id").where("row.key != first.key")
+    return without_rows(docs, others.select("row.key")).select(*columns)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import ROW_KEY, slices, with_ids, with_row_keys
+from wayfarer.llm.text import ROW_KEY, slices, with_row_keys, without_rows
 from wayfarer.session import shared_folder
 
 # What a byte can be; anything from 0x80 on is part of a longer character.
@@ -171,4 +171,4 @@ def accepted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **optio
     columns = docs.columns
     docs = with_row_keys(docs)
     rows = score(docs, labels, id_col=id_col, key_col=ROW_KEY, **options)
-    return with_ids(docs, rows.where("predicted = 1").select(ROW_KEY), ROW_KEY).select(*columns)
+    return without_rows(docs, rows.where("predicted = 0").select(ROW_KEY)).select(*columns)

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.operators.lookup import measured_broadcast
 from wayfarer.session import job_folder
 
 # Unicode White_Space, as a regular-expression class body. Python's own \s adds
@@ -64,3 +65,11 @@ def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is in the first column of ``ids``; null matches null."""
     wanted = ids.toDF("wanted_id")
     return docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ROW_KEY is not in the first column of ``dropped``.
+
+    The dropped keys are broadcast if measured small, so that whole texts aren't shuffled.
+    """
+    return docs.join(measured_broadcast(dropped.toDF(ROW_KEY)), ROW_KEY, "left_anti")
