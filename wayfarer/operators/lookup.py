@@ -36,16 +36,15 @@ def measured_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     """``df`` materialized once, and hinted for broadcast if it is proven small.
 
     The rows are checkpointed to the shared checkpoint folder, then one
-    aggregate over the checkpoint gives the row count and the widest row (as
-    JSON text, an upper bound of its in-memory size plus a fixed overhead).
-    Their product bounds the broadcast; above ``limit_bytes`` the checkpoint
-    is returned unhinted and joins shuffle.
+    aggregate over the checkpoint adds up all rows' sizes (as JSON text, an
+    upper bound of the in-memory size plus a fixed overhead per row). The sum
+    bounds the broadcast; above ``limit_bytes`` the checkpoint is returned
+    unhinted and joins shuffle.
     """
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
     width = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in stored.columns])))
-    rows, widest = stored.agg(F.count(F.lit(1)), F.max(width)).first()
-    bound = rows * ((widest or 0) + 64)
+    bound = stored.agg(F.sum(width + 64)).first()[0] or 0
     return broadcast_within(stored, bound, limit_bytes)
 
 
