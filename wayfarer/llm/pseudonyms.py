@@ -48,7 +48,7 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
     steps = range(ROUNDS)[::-1] if back else range(ROUNDS)
 
     def scramble(step: int, part: int) -> int:
-        data = f"{kind}/{size}/{step}/{part}".encode()
+        data = f"{kind}/{size:x}/{step}/{part:x}".encode()  # decimal text is limited in length
         return int.from_bytes(hashlib.shake_256(key + b"/" + data).digest(half // 8 + 1)) & mask
 
     while True:
