@@ -36,30 +36,41 @@ def _digest(*parts: Column) -> Column:
     return F.unhex(F.md5(F.concat(*parts)))
 
 
-def numbered_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
-                   role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """The turns as ``conv``, ``at`` (their place from 0), ``role`` and ``text``.
+def _given_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
+                 role_col: str = "role", text_col: str = "text") -> DataFrame:
+    """``conv``, ``turn``, ``role`` and ``text``, without nulls in all but ``turn``."""
+    return turns.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("conv"), F.col(turn_col).alias("turn"),
+        F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    Null turn numbers come first; equal ones are ordered by role and text. Null roles
-    and texts become empty. Turns without a conversation are left out. Places are
-    counted per sorted partition, so a conversation may fill many of them.
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with their place ``at`` in their ``conv``, from 0, instead of their ``turn``.
+
+    Equal turn numbers are ordered by the other columns. Places are counted per sorted
+    partition, so a conversation may fill many of them.
     """
-    shared_folder(turns.sparkSession)  # the folder that checkpoint() writes to
-    order = ["conv", "turn", "role", "text"]
-    rows = (turns.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("conv"), F.col(turn_col).alias("turn"),
-        F.coalesce(role_col, F.lit("")).alias("role"),
-        F.coalesce(text_col, F.lit("")).alias("text"))
-        .repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("slot", F.monotonically_increasing_id()).checkpoint()
-        .withColumn("part", F.shiftright("slot", 33)))
+    shared_folder(rows.sparkSession)  # the folder that checkpoint() writes to
+    rows = (rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns)
+            .withColumn("slot", F.monotonically_increasing_id()).checkpoint()
+            .withColumn("part", F.shiftright("slot", 33)))
     parts = rows.groupBy("conv", "part").agg(F.min("slot").alias("first"),
                                              F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("conv").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return rows.join(parts, ["conv", "part"]).select(
-        "conv", (F.col("slot") - F.col("first") + F.col("before")).alias("at"), "role", "text")
+    return rows.join(parts, ["conv", "part"]).withColumn(
+        "at", F.col("slot") - F.col("first") + F.col("before")).drop(
+        "turn", "slot", "part", "first", "n", "before")
+
+
+def numbered_turns(turns: DataFrame, **columns: str) -> DataFrame:
+    """The turns as ``conv``, ``at`` (their place from 0), ``role`` and ``text``.
+
+    Null turn numbers come first; equal ones are ordered by role and text. Null roles
+    and texts become empty. Turns without a conversation are left out.
+    """
+    return _numbered(_given_turns(turns, **columns)).select("conv", "at", "role", "text")
 
 
 def _with_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
@@ -119,7 +130,8 @@ def prefix_trie(turns: DataFrame, convs: DataFrame | None = None, id_col: str =
                 **columns: str) -> tuple[DataFrame, DataFrame]:
     """The trie of all conversations, and the node at which each of them ends.
 
-    ``turns`` is read as ``numbered_turns`` describes. ``convs`` may list all
+    ``turns`` is read as ``numbered_turns`` describes, but turns with equal numbers are in
+    an order of their own, the same in all conversations. ``convs`` may list all
     conversations under ``id_col``, so that those without turns count too.
 
     The first table has one row per node, also for the root, which has no turns:
@@ -130,10 +142,10 @@ def prefix_trie(turns: DataFrame, convs: DataFrame | None = None, id_col: str =
     the words that needn't be processed again. The second table has ``conv`` and the
     ``name`` of its node. Without conversations both are empty.
     """
-    rows = numbered_turns(turns, id_col, **columns)
-    rows = rows.select(
-        "conv", "at", _digest(F.length("role").cast("string"), F.lit(" "), "role", "text").alias("name"),
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("words")).checkpoint()
+    # Digests are sorted instead of whole texts.
+    rows = _numbered(_given_turns(turns, id_col, **columns).select(
+        "conv", "turn", _digest(F.length("role").cast("string"), F.lit(" "), "role", "text").alias("name"),
+        F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"))).checkpoint()
     known = rows.select("conv")
     if convs is not None:
         known = known.union(convs.where(F.col(id_col).isNotNull())
