@@ -46,3 +46,46 @@ def test_common_short_notices_are_all_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licences.find_licences(docs).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [(i, "MPL") for i in range(300)]
+
+
+# The opening words of well-known licences, as they are wrapped in source files.
+WRAPPED = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell",
+    "BSD": "Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:",
+    "MPL": "# This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, stop.",
+    "Apache": " * Licensed under the Apache License,\n * Version 2.0 (the \"License\");",
+    "GPL": "This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public\nLicense as published by the Free"
+           " Software Foundation, either version 3\nof the License, or any later version.",
+}
+# Invented sentences that speak of licences and grant nothing.
+MENTIONS = ["The MIT License was discussed at length in chapter three.",
+            "In 2007 the GNU General Public License, version 3 followed after many long talks"
+            " between lawyers, companies and authors."]
+
+
+def test_licence_terms_are_found_wrapped_or_not_and_mentions_are_not(spark):
+    rows = [(i, f"The river walks.\n\n{text}\n\nThe stone sings.")
+            for i, text in enumerate(WRAPPED.values())]
+    rows += [(100 + i, text.replace("\n", " ")) for i, text in enumerate(WRAPPED.values())]
+    rows += [(200 + i, text) for i, text in enumerate(MENTIONS)]
+    rows += [(300 + i, f"The river {i} walks.\nUnder stone {i} it sings") for i in range(100)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    families = {(r.doc_id, r.family) for r in found.collect()}
+    assert families == {(i + more, family) for i, family in enumerate(WRAPPED)
+                        for more in (0, 100)}
+
+
+def test_passages_are_lines_and_wrapped_sentences(spark):
+    text = "One ends.\nTwo goes\non here.\n\nThree\n * \nFour"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    found = licences.passages(docs, "doc_id", "text").collect()
+    assert sorted((r.id, r.paragraph, r.n_lines, r.passage) for r in found) == [
+        (1, 0, 1, "One ends."), (1, 1, 1, "Two goes"), (1, 1, 2, "Two goes\non here."),
+        (1, 2, 1, "on here."), (1, 4, 1, "Three"), (1, 4, 2, "Three\n * "), (1, 5, 1, " * "),
+        (1, 6, 1, "Four")]
