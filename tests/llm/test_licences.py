@@ -81,6 +81,11 @@ def test_licence_terms_are_found_wrapped_or_not_and_mentions_are_not(spark):
                         for more in (0, 100)}
 
 
+def test_a_very_long_finished_line_is_one_passage(spark):
+    docs = spark.createDataFrame([(1, "word " * 400_000 + "end.\nNext.")], "doc_id long, text string")
+    assert licences.passages(docs, "doc_id", "text").count() == 2
+
+
 def test_passages_are_lines_and_wrapped_sentences(spark):
     text = "One ends.\nTwo goes\non here.\n\nThree\n * \nFour"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")

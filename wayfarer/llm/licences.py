@@ -70,8 +70,6 @@ CUES = (r"(?i)licen[cs]e|copyright|rights|creative commons|spdx|\bgpl|\bmit\b|ap
 GRANT = (r"(?i)\b(licen[cs]ed|released|distributed|available|published|provided|covered|shared"
          r"|governed|modify it|use it)\b[^.]{0,60}\bunder\b|subject to|copyright|\u00a9"
          r"|rights (are )?reserved|licen[cs]e(-identifier)?[\"']?\s*[:=]")
-# A line that the next one goes on from: it has words and doesn't end a sentence.
-GOES_ON = r"[\p{L}\p{N}].*[^.!?:;\s\"')\]][\"')\]]*\s*$|[\p{L}\p{N}]\s*$"
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -79,6 +77,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def goes_on(line: Column) -> Column:
+    """Whether the next line belongs to the same sentence: this one has words and no end."""
+    last = F.right(F.rtrim(line, F.lit(" \t\r\"')]")), F.lit(1))
+    return line.rlike(r"[\p{L}\p{N}]") & ~last.isin(*".!?:;")
+
+
 def passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each line that holds more than white space, and each sentence wrapped over several.
 
@@ -90,7 +94,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.explode(F.array(F.split(F.col(text_col), "\n"))).alias("lines"))
     last = F.size("lines") - 1
     stops = F.filter(F.sequence(F.lit(0), last),
-                     lambda i: (i == last) | ~F.get("lines", i).rlike(GOES_ON))
+                     lambda i: (i == last) | ~goes_on(F.get("lines", i)))
     rows = rows.select("*", F.explode(F.array(stops)).alias("stops"))
     sentences = F.transform("stops", lambda stop, i: F.struct(
         (F.coalesce(F.get("stops", i - 1), F.lit(-1)) + 1).alias("start"), stop.alias("stop")))
