@@ -196,17 +196,23 @@ def find_licences(docs: DataFrame, sample: int = 400, false_share: float = 0.001
                 .withColumn("known", 1 - F.get("chances", F.lit(0))))
 
     every = passages(docs, id_col, text_col)
-    taught = plain.select(F.xxhash64("passage").alias("taught")).distinct()
-    others = background(every).join(
-        F.broadcast(taught), F.xxhash64("passage") == F.col("taught"), "left_anti")
-    usual = judged(others).agg(
-        F.percentile_approx("known", 1 - false_share, 100_000)).first()[0]
     of_families = F.slice("chances", 2, len(NAMES))
     surest = F.array_max(of_families)
-    likely = judged(every).where(F.col("known") > max(0.5, usual or 0.0)).select(
-        "id", "row", "start", "paragraph", "n_lines", "passage",
+    likely = judged(every).where("known > 0.5").select(
+        "id", "row", "start", "paragraph", "n_lines", "passage", "known",
         F.array_distinct("pairs").alias("pairs"), surest.alias("probability"),
-        F.array_position(of_families, surest).alias("class"))
+        F.array_position(of_families, surest).alias("class")).checkpoint()
+
+    taught = F.broadcast(plain.select(F.xxhash64("passage").alias("taught")).distinct())
+
+    def others(rows: DataFrame) -> DataFrame:
+        return background(rows).join(taught, F.xxhash64("passage") == F.col("taught"), "left_anti")
+
+    allowed, passing = false_share * others(every).count(), others(likely).count()
+    if passing > allowed:
+        bound = others(likely).agg(
+            F.percentile_approx("known", 1 - allowed / passing, 100_000)).first()[0]
+        likely = likely.where(F.col("known") > bound)
 
     def held(text: Column) -> Column:
         return F.size(F.array_intersect("pairs", text["pairs"]))
