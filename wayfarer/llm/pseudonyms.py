@@ -4,14 +4,26 @@ Each value found is read as one number within all values of its format, sent thr
 a keyed Feistel network over that range, and written back in the same format. The
 network is a permutation: equal values get equal pseudonyms in every document,
 different ones stay different, and whoever holds the key can reverse it. A value is
-only replaced if it is valid: card numbers by their check digit, which the pseudonym
-has too, network addresses by their range, and dates by the calendar.
+only replaced if it is valid: card and account numbers by their check digits, which the
+pseudonym has too, network addresses by their range, and dates by the calendar.
+
+These formats are covered:
+
+- e-mail names, with ASCII letters and digits replaced and other letters kept;
+- secrets of 16 or more letters and digits after a word such as "token" or "password";
+- phone numbers with "+" and a country code, which is kept, and (555) 123-4567 or
+  555-123-4567, read as numbers with the code 1; spacing makes no difference;
+- IPv4 addresses, and IPv6 addresses, which come back in their short form;
+- dates as 1999-12-31, 31.12.1999 and 12/31/1999, or 31/12/1999 where only that is possible;
+- US social security numbers as 123-45-6789;
+- IBANs, with their country kept, and card numbers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -28,11 +40,17 @@ ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 CARD = re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|\.\d)")
 PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\w)")
+NATIONAL_PHONE = re.compile(r"(?<![\w+(.-])(?<!\d )(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\w-])")
+# Country codes of phone numbers have one, two or three digits, told apart by the first ones.
+COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 NETWORK = re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)")
+NETWORK_6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]|\.\d)")
 DATE = re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)"
-                  r"|(?P<d2>\d\d)\.(?P<m2>\d\d)\.(?P<y2>\d{4}))(?!\w|[./-]\d)")
-EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|"
-                   r"(?<=[^\W\d_])\.\d+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.ASCII)
+                  r"|(?P<d2>\d\d)\.(?P<m2>\d\d)\.(?P<y2>\d{4})"
+                  r"|(?P<a3>\d\d)/(?P<b3>\d\d)/(?P<y3>\d{4}))(?!\w|[./-]\d)")
+SOCIAL = re.compile(r"(?<![\w.-])(?!000|666|9)(\d{3})-(?!00)(\d\d)-(?!0000)(\d{4})(?![\w-])")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?(?=[A-Z]*\d)[A-Z0-9]{1,3})?(?!\w)")
+EMAIL = re.compile(r"(?<![\w.+-])[^\W_][\w.+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 SECRET = re.compile(r"(?i:\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?)"
                     r"(?P<value>[A-Za-z0-9]{16,})")
 
@@ -95,8 +113,12 @@ def card(match: re.Match, key: bytes, back: bool) -> str:
 
 
 def phone(match: re.Match, key: bytes, back: bool) -> str:
-    country, rest = re.match(r"(\+\d{1,3}(?=\D)|\+\d)(.*)", match[0]).groups()
-    return country + respell(rest, key, "phone", back)
+    code = COUNTRY_CODE.match(match[0])[0]
+    return code + respell(match[0][len(code):], key, f"phone{code}", back)
+
+
+def national_phone(match: re.Match, key: bytes, back: bool) -> str:
+    return respell(match[0], key, "phone+1", back)
 
 
 def network(match: re.Match, key: bytes, back: bool) -> str:
@@ -107,17 +129,63 @@ def network(match: re.Match, key: bytes, back: bool) -> str:
     return ".".join(map(str, value.to_bytes(4)))
 
 
+def network_6(match: re.Match, key: bytes, back: bool) -> str:
+    try:
+        value = int(ipaddress.IPv6Address(match[0]))
+    except ValueError:
+        return match[0]
+    if value < 1 << 16:  # "::1" names the machine itself
+        return match[0]
+    while True:
+        value = permute(value, 1 << 128, key, "network6", back)
+        if value >= 1 << 16:
+            return str(ipaddress.IPv6Address(value))
+
+
 def date(match: re.Match, key: bytes, back: bool) -> str:
-    iso = match["y"] is not None
-    parts = match.group("y", "m", "d") if iso else match.group("y2", "m2", "d2")
+    day_first = False
+    if match["y"]:
+        form, parts = "%Y-%m-%d", match.group("y", "m", "d")
+    elif match["y2"]:
+        form, parts = "%d.%m.%Y", match.group("y2", "m2", "d2")
+    else:
+        day_first = int(match["a3"]) > 12
+        form = "%d/%m/%Y" if day_first else "%m/%d/%Y"
+        parts = match.group("y3", "b3", "a3") if day_first else match.group("y3", "a3", "b3")
     try:
         day = dt.date(*map(int, parts)).toordinal()
     except ValueError:
         return match[0]
     if not FIRST_DAY <= day <= LAST_DAY:
         return match[0]
-    day = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back) + FIRST_DAY
-    return dt.date.fromordinal(day).strftime("%Y-%m-%d" if iso else "%d.%m.%Y")
+    while True:
+        day = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back) + FIRST_DAY
+        new = dt.date.fromordinal(day)
+        # 31/12/1999 must not become 03/04/1999, which would be read the other way round.
+        if not day_first or new.day > 12:
+            return new.strftime(form)
+
+
+def social(match: re.Match, key: bytes, back: bool) -> str:
+    area, group, serial = map(int, match.groups())
+    value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    value = permute(value, 898 * 99 * 9999, key, "social", back)
+    rest, serial = divmod(value, 9999)
+    area, group = divmod(rest, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+
+
+def iban_check(country: str, account: str) -> str:
+    """The two check digits of an IBAN; letters count as 10 to 35."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
+def iban(match: re.Match, key: bytes, back: bool) -> str:
+    country, check, account = match[0][:2], match[0][2:4], match[0][4:]
+    if iban_check(country, account.replace(" ", "")) != check:
+        return match[0]
+    new = respell(account, key, f"iban{country}", back)
+    return country + iban_check(country, new.replace(" ", "")) + new
 
 
 def email(match: re.Match, key: bytes, back: bool) -> str:
@@ -129,10 +197,13 @@ def secret(match: re.Match, key: bytes, back: bool) -> str:
     return match[0][:start] + respell(match["value"], key, "secret", back)
 
 
-# In this order; a later kind doesn't look into what an earlier one replaced.
-KINDS: dict[str, tuple[str, re.Pattern, Callable]] = {
-    "email": ("@", EMAIL, email), "secret": ("", SECRET, secret), "phone": ("+", PHONE, phone),
-    "network": (".", NETWORK, network), "date": ("", DATE, date), "card": ("", CARD, card)}
+# Kind, a character that its values hold, pattern and replacement. In this order; a later
+# one doesn't look into what an earlier one replaced.
+FORMATS: list[tuple[str, str, re.Pattern, Callable]] = [
+    ("email", "@", EMAIL, email), ("secret", "", SECRET, secret), ("phone", "+", PHONE, phone),
+    ("phone", "-", NATIONAL_PHONE, national_phone), ("network", ".", NETWORK, network),
+    ("network", ":", NETWORK_6, network_6), ("date", "", DATE, date),
+    ("social", "-", SOCIAL, social), ("iban", "", IBAN, iban), ("card", "", CARD, card)]
 
 
 def replace_all(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
@@ -140,7 +211,7 @@ def replace_all(text: str, key: bytes, back: bool = False) -> tuple[str, list[st
     if not re.search(r"[\d@]|(?i:token|secret|password|key)", text):
         return text, []
     found: list[tuple[int, int, str, str]] = []
-    for kind, (mark, pattern, new) in KINDS.items():
+    for kind, mark, pattern, new in FORMATS:
         if mark in text:
             for match in pattern.finditer(text):
                 value = new(match, key, back)
