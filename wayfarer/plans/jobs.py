@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.completion import complete
 from wayfarer.operators.lookup import measured_broadcast
-from wayfarer.plans import flights, gold, places, publish, recommend, runs, tasks
-from wayfarer.schemas import SPOTS_V1_DDL, SPOTS_V2_DDL, struct
+from wayfarer.plans import flights, gold, places, publish, recommend, reliability, runs, tasks
+from wayfarer.schemas import ATTRACTION_COLUMNS, SPOTS_V1_DDL, SPOTS_V2_DDL, struct
 from wayfarer.session import job_folder
+from wayfarer.sources.cleaning import CleanedTables
 from wayfarer.sources.staged import (
     MAIN_AIRPORT_LIST_PATH,
+    POSITION_FIELDS,
     airport_directory,
     home_airport,
     home_config,
@@ -149,6 +151,16 @@ def distinct_flights_per_route_approx(spark: SparkSession, source_dir: str) -> D
     return flights.distinct_flights_per_route(_tables(spark, source_dir).flight_status)
 
 
+def punctuality_rule_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How punctual routes were in the week after they passed or failed the 50 percent rule."""
+    return reliability.rule_backtest(_tables(spark, source_dir).flight_status)
+
+
+def punctual_arrival_prediction(spark: SparkSession, source_dir: str, split_date: dt.date) -> DataFrame:
+    """The chance of a punctual arrival for each flight from ``split_date`` on."""
+    return reliability.punctual_chances(_tables(spark, source_dir).flight_status, split_date)
+
+
 # --- places ----------------------------------------------------------------
 
 def weather_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,6 +354,40 @@ def suitable_travel_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     return spots.where(recommend.is_suitable()).drop("total_population")
 
 
+def source_cleanup_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every destination of every airport before and after the sources are cleaned.
+
+    Shows what dirty source rows do to its figures and to whether it may be recommended.
+    """
+    figures = ["co2_emissions_kg_per_person", "punctual_pct", "avg_temperature_air_f"]
+    keys = ["departure_airport", "airport", "geo_id"]
+    suitable = F.coalesce(recommend.is_suitable(), F.lit(False))
+    before, after = (
+        _candidates_by_origin(tables).select(
+            *keys, F.col("city").alias(f"{when}_city"), *[F.col(c).alias(f"{when}_{c}") for c in figures],
+            suitable.alias(f"{when}_suitable"))
+        for when, tables in (("before", _tables(spark, source_dir)), ("after", CleanedTables(spark, source_dir))))
+    return before.join(after, keys, "full_outer").select(
+        "departure_airport", F.coalesce("before_city", "after_city").alias("city"), "airport", "geo_id",
+        *[f"{when}_{c}" for c in figures for when in ("before", "after")],
+        *[F.coalesce(f"{when}_suitable", F.lit(False)).alias(f"{when}_suitable") for when in ("before", "after")])
+
+
+def vacation_spots_by_location(spark: SparkSession, source_dir: str, radius_km: float = 100) -> DataFrame:
+    """Destinations from home with the weather and attractions within ``radius_km`` of the airport.
+
+    Unlike the destination table this doesn't go by city names, so namesakes can't mislead.
+    """
+    t = _tables(spark, source_dir)
+    routes = _home_routes(t).select(F.col("arrival_airport").alias("airport"),
+                                    "co2_emissions_kg_per_person", "punctual_pct").checkpoint()
+    positions = flights.airport_positions(airport_directory(t.stage_files, fields=POSITION_FIELDS))
+    airports = routes.select("airport", F.upper("airport").alias("iata")).join(positions, "iata").drop("iata")
+    around = places.surroundings(airports, t.addresses, t.geo_index, places.weather_forecast(t.forecast_day),
+                                 t.poi, t.poi_addresses, radius_km)
+    return routes.join(around, "airport", "left").fillna(0, ATTRACTION_COLUMNS)
+
+
 def stale_spots(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return gold.stale_rows(t.gold_spots, _source_v2(t))
@@ -493,6 +539,20 @@ def missed_runs_catchup(spark: SparkSession, source_dir: str, from_date: dt.date
                           to_date, recipient, service)
 
 
+def recommendation_mailing(spark: SparkSession, source_dir: str, run_key: str | None = None,
+                           service: Callable[[str], str] | None = None,
+                           instruction: str | None = recommend.DEFAULT_INSTRUCTION,
+                           workspace: str | None = None) -> DataFrame:
+    """One notification per departure airport, from one call of the model for each.
+
+    Outbox and answers are kept in ``workspace``, by default a new folder.
+    """
+    prompts = recommendation_prompts_per_origin(spark, source_dir, instruction)
+    return tasks.notify_each(prompts, workspace or job_folder(spark, "mailing"),
+                             run_key or dt.date.today().isoformat(), service
+                             ).select("departure_airport", "status", "spots_sent", "body")
+
+
 # --- run log ---------------------------------------------------------------
 
 def recent_runs(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,12 +154,13 @@ def suitable_counts_per_origin(candidates: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(is_suitable(), F.lit(False))).alias("suitable_keys"))
 
 
-def notification(outcome: DataFrame, recipient: str) -> DataFrame:
+def notification(outcome: DataFrame, recipient: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """One notification row per prompt row with its model outcome.
 
     ``no_results`` when nothing qualified (the outcome is then ignored),
     ``recommended`` when the model answered, ``model_unavailable`` otherwise.
-    ``spots_sent`` is the number of destinations in the prompt.
+    ``spots_sent`` is the number of destinations in the prompt. Columns named in ``keep``
+    come first.
     """
     status = (F.when(F.col("options") == F.lit("[]"), F.lit("no_results"))
               .when(F.col("response").isNotNull(), F.lit("recommended"))
@@ -171,7 +173,7 @@ def notification(outcome: DataFrame, recipient: str) -> DataFrame:
                       F.col("response") if body_text is None else F.lit(body_text)
                       ).otherwise(body)
     return (outcome.withColumn("status", status)
-            .select(F.lit(recipient).cast("string").alias("recipient"), "status",
+            .select(*keep, F.lit(recipient).cast("string").alias("recipient"), "status",
                     subject.alias("subject"), body.alias("body"),
                     F.json_array_length("options").cast("bigint").alias("spots_sent")))
 

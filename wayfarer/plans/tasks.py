@@ -131,6 +131,26 @@ def notify(spots: DataFrame, workspace: str, run_key: str, recipient: str,
     return append_once(row, f"{workspace}/outbox", "run_key", run_key)
 
 
+def notify_each(prompts: DataFrame, workspace: str, run_key: str,
+                service: Callable[[str], str] | None, calls_at_once: int = 16) -> DataFrame:
+    """Ask the model once per ``departure_airport`` and append a notification for each.
+
+    At most ``calls_at_once`` calls are made at a time. A failed call is told in its own row.
+    A run that is repeated with its ``run_key`` adds only notifications that are missing, and
+    repeats no call. Returns the notifications of the run.
+    """
+    spark, airport = prompts.sparkSession, "departure_airport"
+    path = f"{workspace}/mailings/run_key={quote(run_key, safe='')}"
+    schema = struct(f"{airport} string, {NOTIFICATION_DDL}")
+    waiting = (prompts.join(stored(spark, path, schema).select(airport), airport, "left_anti")
+               .repartition(calls_at_once, airport)
+               .withColumn("no_results", F.col("options") == "[]")
+               .withColumn("call_key", F.to_json(F.array(F.lit(run_key), F.col(airport)))))
+    asked = complete(waiting, "prompt", service, "no_results", CallRecords(f"{workspace}/calls"), "call_key")
+    recommend.notification(asked, None, keep=[airport]).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_daily_graph(spots_table: VersionedTable, source: DataFrame, workspace: str,
                     recipient: str, service: Callable[[str], str] | None = None,
                     run_key: str | None = None, ddl: str = SPOTS_V1_DDL,

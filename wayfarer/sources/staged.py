@@ -16,6 +16,7 @@ HOME_DDL = "city string, state string, state_abbreviation string, airport string
 # Positions of the fields used from each airport-list entry (0-based):
 # name, city, country, IATA code.
 AIRPORT_FIELDS = {"name": 0, "city": 1, "country": 2, "iata": 3}
+POSITION_FIELDS = {"iata": 3, "latitude": 5, "longitude": 6}  # in degrees, as text
 
 
 def staged_file(stage: DataFrame, path: str) -> DataFrame:
@@ -86,7 +87,8 @@ def staged_size(stage: DataFrame, path: str) -> int | None:
     return None if row is None else row["size"]
 
 
-def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH) -> DataFrame:
+def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH,
+                      fields: dict[str, int] = AIRPORT_FIELDS) -> DataFrame:
     """The positional airport list, one row per entry with its 0-based position.
 
     Elements missing from short entries, and JSON nulls, are null; nothing is
@@ -96,7 +98,7 @@ def airport_directory(stage: DataFrame, path: str = MAIN_AIRPORT_LIST_PATH) -> D
         F.posexplode(F.expr(ENTRIES_JSON)).alias("pos", "entry"))
     return exploded.select(
         F.col("pos").cast("bigint").alias("pos"),
-        *[F.get(F.col("entry"), i).alias(name) for name, i in AIRPORT_FIELDS.items()])
+        *[F.get(F.col("entry"), i).alias(name) for name, i in fields.items()])
 
 
 def land_files(stage: DataFrame, paths: list[str]) -> DataFrame:
