@@ -82,7 +82,9 @@ def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
      .mapInArrow(run, f"ids array<{id_type}>, n_words array<long>, terms array<long>, "
                       "counts array<int>, positions array<int>")
-     .withColumn("segment", F.monotonically_increasing_id()).write.parquet(path))
+     .withColumn("segment", F.monotonically_increasing_id())
+     # A row group each, so that a task holds one segment at a time when it writes or reads.
+     .write.option("parquet.block.row.count.limit", 1).parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
