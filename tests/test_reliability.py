@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections import defaultdict
 
@@ -51,6 +52,16 @@ def test_backtest(spark, name):
     assert_same_rows(found, ["run_date", "verdict", "routes", "flights", "punctual_pct"], wanted)
 
 
+def test_backtest_deals_rows_out_once_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(reliability, "ROWS_PER_PART", 500)
+    status = scan(spark, data_dir("sf0.001"), "flight_status")
+    found = reliability.rule_backtest(status)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_route = re.findall(r"hashpartitioning\(departure_iata[^)]*, (\d+)\)", plan)
+    assert by_route == [str(status.count() // 500 + 1)]
+    assert_same_rows(found, found.columns, backtest(reports(spark, "sf0.001")))
+
+
 def test_chances_beat_the_overall_share_and_ignore_what_comes_later(spark):
     split = dt.date(2026, 8, 1)
     status = scan(spark, data_dir("sf0.01"), "flight_status")
