@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.shingles import BASE, INVERSE, WORD, mix, powers
@@ -152,17 +152,17 @@ def build_levels(spark: SparkSession, batches: list[DataFrame], length: int,
 def repeated_windows(texts: DataFrame, levels: list[str], length: int, folder: str) -> DataFrame:
     """Runs of windows (``id``, ``first``, ``last``) that occur more than once."""
     spark = texts.sparkSession
-    found = spark.read.parquet(*levels)
-    if len(levels) > 1:
-        found = found.groupBy("gram", "reach").agg(F.sum("n").alias("n"),
-                                                   F.min("place").alias("place"))
-    whole = measured_broadcast(found.where("n > 1").select("gram", "reach"))
-    runs = entries(texts, length).join(whole, ["gram", "reach"], "left_semi")
+    # One scan over all levels. Only suffixes that begin like another one are kept.
+    (spark.read.parquet(*levels).repartition("gram").groupBy("gram", "reach")
+     .agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+     .withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+     .where("n > 1 or kinds > 1").write.parquet(f"{folder}/alike"))
+    found = spark.read.parquet(f"{folder}/alike")
+    runs = entries(texts, length).join(found.where("n > 1").select("gram", "reach"),
+                                       ["gram", "reach"], "left_semi")
 
     # Suffixes that begin alike but go on differently: one of each kind is looked at closely.
-    unlike = measured_broadcast(found.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"))
-                                .where("kinds > 1").select("gram"))
-    edges = found.join(unlike, "gram", "left_semi").select("place.id", "place.first")
+    edges = found.where("kinds > 1").select("place.id", "place.first")
     surroundings(texts, edges, length).write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
 
@@ -171,14 +171,10 @@ def repeated_windows(texts: DataFrame, levels: list[str], length: int, folder: s
                                .where("n > 1").select("part"))
     steps = shared.join(alike, "part", "left_semi").groupBy("id", "first").agg(
         F.collect_list("step").alias("steps"))
-    (edges.join(steps, ["id", "first"]).select("id", "first", "at", "context", "steps")
-     .mapInArrow(single_windows(length), "id long, start long, window long")
-     .write.parquet(f"{folder}/windows"))
-    windows = spark.read.parquet(f"{folder}/windows")
-    again = (windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("window").checkpoint())
-    single = windows.join(again, "window", "left_semi").select(
-        "id", F.col("start").alias("first"), F.col("start").alias("last"))
+    windows = (edges.join(steps, ["id", "first"]).select("id", "first", "at", "context", "steps")
+               .mapInArrow(single_windows(length), "id long, start long, window long"))
+    single = windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("window"))).where(
+        "n > 1").select("id", F.col("start").alias("first"), F.col("start").alias("last"))
     return runs.select("id", "first", "last").union(single)
 
 
@@ -252,7 +248,7 @@ def spans(runs: DataFrame, length: int) -> DataFrame:
         run, "id long, starts array<long>, ends array<long>")
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 1, id_col: str = "doc_id",
+def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 3, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
 
@@ -262,7 +258,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, batches: int = 1, id_col:
     ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that are left,
     which may begin or end inside a character. A null text counts as empty. Ids must be
     unique; a row without one keeps all its text. Other columns are left out.
-    ``batches`` is how many parts are indexed in turn; it doesn't change the result.
+    ``batches`` is how many parts are indexed in turn; it doesn't change the result. With
+    three, two levels are merged and the third is scanned together with them.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "repeated-passages")
