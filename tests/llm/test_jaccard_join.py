@@ -96,3 +96,28 @@ def test_components_of_a_long_chain(spark):
                                   "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 91: 90}
+
+
+def test_only_places_of_common_shingles_are_kept(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(1, [5 << 24, 7 << 24], 9), (2, [8 << 24, 7 << 24], 9), (3, [8 << 24], 9), (None, [5 << 24], 9)],
+        "id long, prefix array<long>, size long")
+    copies = spark.createDataFrame([(3,)], "id long")
+    found = jaccard_join.common_places(rows, copies, str(tmp_path))
+    assert found.columns == ["id", "at", "shingle"]  # nothing else is shuffled
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 7 << 24), (2, 1, 7 << 24)]
+
+
+def test_components_are_stored_in_few_files(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    few = max(32, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        for name, value in zip(names, [str(few + 8), "false"]):
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(2, 1), (3, 2)], "a long, b long"))
+        assert found.rdd.getNumPartitions() <= few
+        assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)

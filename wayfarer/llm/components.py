@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.session import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is joined to, for every linked id.
@@ -15,18 +17,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes logarithmically many rounds. Each round is checkpointed.
     """
     a, b = links.columns
-    both = (links.select(F.col(a).alias("id"), F.col(b).alias("other"))
-            .union(links.select(F.col(b), F.col(a))).distinct().checkpoint())
-    labels = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
+    both = stored(links.select(F.col(a).alias("id"), F.col(b).alias("other"))
+                  .union(links.select(F.col(b), F.col(a))).distinct())
+    labels = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
     while True:
         near = (both.join(labels.toDF("other", "near"), "other")
                 .groupBy("id").agg(F.min("near").alias("near")))
         nearer = labels.join(near, "id").select(
             "id", "component", F.least("component", "near").alias("near"))
         over = labels.toDF("near", "over")
-        after = nearer.join(over, "near").select(
+        after = stored(nearer.join(over, "near").select(
             "id", F.least("near", "over").alias("component"),
-            (F.least("near", "over") != F.col("component")).alias("moved")).checkpoint()
+            (F.least("near", "over") != F.col("component")).alias("moved")))
         labels = after.select("id", "component")
         if after.where("moved").isEmpty():
             return labels

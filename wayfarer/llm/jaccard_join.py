@@ -29,7 +29,7 @@ from wayfarer.llm.components import connected_components
 from wayfarer.llm.shingles import shingle_set
 from wayfarer.llm.text import ROW_KEY, keyed_id, slices, with_row_keys, without_rows
 from wayfarer.operators.lookup import measured_broadcast
-from wayfarer.session import job_folder
+from wayfarer.session import in_few_files, job_folder, stored
 
 # All shingles hashed into this share of all hashes are counted. Prefixes are the first
 # tenth or so of each set in hash order, so they lie in it almost wholly. Of other
@@ -105,6 +105,21 @@ def prefixes(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -
         run, "id long, size long, digest binary, prefix array<long>, rare long, spread binary")
 
 
+def common_places(rows: DataFrame, copies: DataFrame, folder: str) -> DataFrame:
+    """``id``, ``shingle`` and its place (``at``) in the prefix, if several prefixes have it.
+
+    Rows whose id is in ``copies`` are left out. Most shingles are in one prefix only.
+    To find that out all of them are shuffled, so they take nothing else along.
+    """
+    places = (rows.where("id is not null").select("id", "prefix").join(copies, "id", "left_anti")
+              .select("id", F.posexplode("prefix").alias("at", "shingle")))
+    short = F.shiftright("shingle", SHORT)
+    in_few_files(places.groupBy(short.alias("short")).agg(F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").select("short")).write.parquet(f"{folder}/common")
+    common = rows.sparkSession.read.parquet(f"{folder}/common")
+    return places.join(common, short == common["short"], "left_semi")
+
+
 def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     """How many shingles two alike sets of these sizes share at least."""
     return F.ceil(percent * (size_a + size_b) / F.lit(100.0 + percent) - 1e-9)
@@ -139,8 +154,8 @@ def close_enough(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").filter(alike), batch.column("b").filter(alike)], ["a", "b"])
 
-    wanted = measured_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    spread = rows.join(wanted, "id").select("id", "spread").checkpoint()
+    wanted = in_few_files(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    spread = rows.join(measured_broadcast(wanted), "id").select("id", "spread").checkpoint()
     return (pairs.join(spread.toDF("a", "spread_a"), "a").join(spread.toDF("b", "spread_b"), "b")
             .mapInArrow(run, "a long, b long").checkpoint())
 
@@ -154,7 +169,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             yield pa.RecordBatch.from_pydict({"id": part.column("id"),
                                               "set": pa.array(sets, pa.list_(pa.int64()))})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = in_few_files(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = (texts.join(measured_broadcast(wanted), "id").select("id", "text")
             .mapInArrow(run, "id long, set array<long>").checkpoint())
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -181,42 +196,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     folder = job_folder(spark, "near-duplicates")
     texts = _texts(docs, id_col, text_col)
     (prefixes(texts, width, percent, frequent_shingles(texts, width))
-     .write.parquet(f"{folder}/prefixes"))
+     .write.option("compression", "zstd").parquet(f"{folder}/prefixes"))
     rows = spark.read.parquet(f"{folder}/prefixes")
 
     # Equal sets count once; the smallest id stands for them.
     slim = rows.where("size > 0 and id is not null").select(
         "id", "size", "digest", "rare", F.xxhash64("prefix").alias("prefix_key"))
-    equal = (slim.groupBy("digest", "size").agg(
-        F.min(F.struct("id", "prefix_key", "rare")).alias("first")).checkpoint())
+    equal = stored(slim.groupBy("digest", "size").agg(
+        F.min(F.struct("id", "prefix_key", "rare")).alias("first")))
     stand_in = slim.join(equal, ["digest", "size"]).select("id", F.col("first.id").alias("first"))
     sets = equal.select("first.*", "size").dropDuplicates(["id"])
-    groups = sets.groupBy("prefix_key", "size").agg(
-        F.min("id").alias("first_of_group")).checkpoint()
+    groups = stored(sets.groupBy("prefix_key", "size").agg(F.min("id").alias("first_of_group")))
     members = measured_broadcast(sets.join(groups, ["prefix_key", "size"])
                                  .select("id", "size", "rare", "first_of_group"))
 
-    # Most shingles are in one prefix only; the others are kept with their place in it.
-    places = rows.select("id", "prefix").join(members, "id").select(
-        F.posexplode("prefix").alias("at", "shingle"), "id", "size", "rare", "first_of_group")
-    short = F.shiftright("shingle", SHORT).alias("short")
-    (places.groupBy(short).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short")
-     .write.parquet(f"{folder}/common"))
-    (places.withColumn("short", short).join(spark.read.parquet(f"{folder}/common"), "short", "left_semi")
-     .drop("short").write.parquet(f"{folder}/places"))
+    copies = (stand_in.groupBy("id").agg(F.max(F.col("id") == F.col("first")).alias("stands"))
+              .where("not stands").select("id"))
+    (common_places(rows, measured_broadcast(in_few_files(copies)), folder).join(members, "id")
+     .write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
 
     within = members.where("id != first_of_group").select(
         F.col("first_of_group").alias("a"), F.col("id").alias("b"))
     entries = places.where("id = first_of_group").select("shingle", "id", "size", "rare")
-    shared = (entries.groupBy("shingle").agg(
+    shared = stored(entries.groupBy("shingle").agg(
         F.min(F.struct("rare", "id", "size")).alias("head"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1").select("shingle", "head").checkpoint())
+        .where("groups > 1").select("shingle", "head"))
     heads = (entries.join(shared, "shingle").where("id != head.id")
              .groupBy(F.col("head").alias("head"), "id", "size").agg(F.count(F.lit(1)).alias("n"))
              .where(enough_in_common(F.col("n"), F.col("size"), F.col("head.size"), percent))
              .select(F.col("head.id").alias("a"), F.col("id").alias("b")))
-    links = verified(close_enough(within.union(heads).checkpoint(), rows, percent), texts, width,
+    links = verified(close_enough(stored(within.union(heads)), rows, percent), texts, width,
                      percent)
     joined = connected_components(links)
 
@@ -224,24 +234,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     places = places.join(joined, "id", "left").select(
         "shingle", "at", "id", "size", F.coalesce("component", "id").alias("component"))
     parts = places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component"))
-                                          .alias("main"), F.count(F.lit(1)).alias("components"))
-             .where("components > 1").select("shingle", "main").checkpoint())
-    open_places = places.join(mixed, "shingle").select(
+    mixed = stored(parts.groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.count(F.lit(1)).alias("components"))
+        .where("components > 1").select("shingle", "main"))
+    # Parquet takes a fraction of the room of a checkpoint, which isn't compressed.
+    places.join(mixed, "shingle").select(
         "shingle", "main", "id", "size", "component",
-        (F.col("size") - F.col("at")).alias("left")).checkpoint()
+        (F.col("size") - F.col("at")).alias("left")).write.parquet(f"{folder}/open")
+    open_places = spark.read.parquet(f"{folder}/open")
     a = open_places.where("component != main").toDF(
         "shingle", "main_a", "a", "size_a", "component_a", "left_a").drop("main_a")
     b = open_places.toDF("shingle", "main", "b", "size_b", "component_b", "left_b")
     # The first shingle that two alike sets share has the rest of their overlap after it.
     # Both outside the main component: such a pair would come twice, so take one order.
-    across = (a.join(b, "shingle").where(
+    across = stored(a.join(b, "shingle").where(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
         & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & (F.least("left_a", "left_b")
            >= least_overlap(F.col("size_a"), F.col("size_b"), percent)))
-        .select("a", "b").distinct().checkpoint())
+        .select("a", "b").distinct())
     more = verified(close_enough(across, rows, percent), texts, width, percent)
     if not more.isEmpty():
         joined = connected_components(links.union(more))
@@ -261,9 +274,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     columns = docs.columns
     docs = with_row_keys(docs)
     groups = near_duplicates(docs, id_col=ROW_KEY, **options).select(ROW_KEY, "component_id")
-    rows = (docs.select(ROW_KEY, keyed_id(id_col).alias("row")).join(groups, ROW_KEY)
-            .select("component_id", "row").checkpoint())
-    several = rows.groupBy("component_id").agg(
-        F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = stored(docs.select(ROW_KEY, keyed_id(id_col).alias("row")).join(groups, ROW_KEY)
+                  .select("component_id", "row"))
+    several = in_few_files(rows.groupBy("component_id").agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     others = rows.join(measured_broadcast(several), "component_id").where("row.key != first.key")
     return without_rows(docs, others.select("row.key")).select(*columns)

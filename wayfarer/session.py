@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry. AQE re-plans joins from real sizes
 # (broadcast only when a side is measured small, skew splitting otherwise)
@@ -59,3 +59,18 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of job ``name``."""
     return f"{shared_folder(spark)}/wayfarer/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def in_few_files(df: DataFrame) -> DataFrame:
+    """``df``, a table of short rows, in no more partitions than a few for each core.
+
+    A checkpoint has one file for each partition, even an empty one, and on a local file
+    system each new file starts a process to set its permissions. So the number of files
+    follows the cores, not the shuffle partitions.
+    """
+    return df.coalesce(max(32, 2 * df.sparkSession.sparkContext.defaultParallelism))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint a table of short rows in few files."""
+    return in_few_files(df).checkpoint()
